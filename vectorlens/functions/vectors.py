@@ -7,7 +7,7 @@ computed in double precision whatever the storage type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Length of the vectors produced by the text model the tickets were embedded with.
@@ -76,17 +76,25 @@ def cosine_distance(a, b) -> Column:
     return F.lit(1.0) - F.try_divide(dot(a, b), norm(a) * norm(b))
 
 
-def l2_normalize(vec, out_type: str = "float") -> Column:
-    """Scale to unit length, keeping the vector's own length.
+def l2_normalize(df: DataFrame, vec: str, out: str | None = None, out_type: str = "float") -> DataFrame:
+    """Scale ``vec`` to unit length in column ``out`` (default: in place).
 
-    The norm is computed in double once per row; an all-zero vector stays zero and a
-    vector with a NULL, NaN or infinite element gives NULL.
+    The norm is computed in double once per row as its own column (a norm
+    written inside the element lambda would be recomputed for every element);
+    an all-zero vector stays zero and a vector with a NULL, NaN or infinite
+    element gives NULL.
     """
-    v = _col(vec)
-    n = norm(v)
-    scaled = F.transform(as_double(v), lambda x: F.when(n == 0, x).otherwise(x / n).cast(out_type))
+    out = out or vec
+    v = F.col(vec)
+    scaled = F.transform(
+        as_double(v), lambda x: F.when(F.col("_l2") == 0, x).otherwise(x / F.col("_l2")).cast(out_type)
+    )
     bad = F.exists(v, lambda x: x.isNull() | ~_finite(x))
-    return F.when(v.isNull() | bad, F.lit(None)).otherwise(scaled)
+    return (
+        df.withColumn("_l2", norm(v))
+        .withColumn(out, F.when(v.isNull() | bad, F.lit(None)).otherwise(scaled))
+        .drop("_l2")
+    )
 
 
 def round_half_up(x, places: int) -> Column:

@@ -64,7 +64,8 @@ def centroid_distances(df: DataFrame, centroids: DataFrame | None = None, dim: i
     """Each labelled row with ``distance`` (unrounded) to its own label's centroid."""
     labelled = df.where(F.col("label").isNotNull())
     cents = centroids if centroids is not None else label_centroids(labelled)
-    cents = cents.select("label", "centroid")
+    # The centroid table is small and read twice (size check, then the join).
+    cents = cents.select("label", "centroid").cache()
     if _broadcastable(cents, dim):
         cents = F.broadcast(cents)
     joined = labelled.join(cents, "label")

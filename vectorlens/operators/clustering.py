@@ -16,6 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vectorlens.functions.vectors import l2_normalize
 from vectorlens.operators import tiles
 from vectorlens.operators.centroids import BROADCAST_BYTES
 from vectorlens.operators.tiles import TileSpec
@@ -191,13 +192,7 @@ def label_silhouette(df: DataFrame, dim: int = 384) -> DataFrame:
     needs one product with the m label sums: O(n m d) instead of O(n^2 d).
     """
     labelled = df.where(F.col("label").isNotNull()).select("id", "label", "vec")
-    unit = labelled.select(
-        "label",
-        F.transform(
-            F.col("vec").cast("array<double>"),
-            lambda x: x / F.sqrt(F.aggregate(F.col("vec").cast("array<double>"), F.lit(0.0), lambda a, v: a + v * v)),
-        ).alias("u"),
-    )
+    unit = l2_normalize(labelled.select("label", "vec"), "vec", "u", out_type="double")
     sums = unit.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"), vector_to_array(Summarizer.sum(array_to_vector("u"))).alias("s")
     )

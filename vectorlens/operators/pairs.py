@@ -350,8 +350,9 @@ def mean_pair_distance_closed_form(df: DataFrame, dim: int = 384) -> DataFrame:
     """
     from vectorlens.operators.centroids import vector_sums
 
-    unit = df.select(F.lit(1).alias("g"), F.transform(F.col("vec").cast("array<double>"), lambda x: x / F.sqrt(
-        F.aggregate(F.col("vec").cast("array<double>"), F.lit(0.0), lambda a, v: a + v * v))).alias("vec"))
+    from vectorlens.functions.vectors import l2_normalize
+
+    unit = l2_normalize(df.select(F.lit(1).alias("g"), "vec"), "vec", out_type="double")
     sums = vector_sums(unit, "g", "vec")
     s2 = F.aggregate(F.col("vec_sum"), F.lit(0.0), lambda a, v: a + v * v)
     n = F.col("n").cast("double")

@@ -141,7 +141,7 @@ WHERE t.severity IS NULL OR upper(trim(t.severity)) <> upper(trim(d.default_seve
 def l2_normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored vector scaled to unit length (zero stays zero, bad elements give NULL)."""
     t = common.tickets(spark, data_dir).where(F.col("embedding").isNotNull())
-    return t.select("ticket_id", l2_normalize("embedding").alias("embedding"))
+    return l2_normalize(t.select("ticket_id", "embedding"), "embedding")
 
 
 L2_NORMALIZE_VECTORS_SQL = """

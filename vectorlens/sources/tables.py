@@ -112,18 +112,22 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder); a job never invents a machine-local folder of its own.
+    Read from the session: the context's checkpoint folder, else
+    ``spark.checkpoint.dir``, else a folder under the SQL warehouse (which the
+    cluster already shares).  A job never invents a machine-local folder.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    d = sc.getCheckpointDir()
+    if d:
+        return d
+    d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return d
+        wh = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not wh:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = wh.rstrip("/") + "/_vectorlens_checkpoints"
+    sc.setCheckpointDir(d)
+    return sc.getCheckpointDir() or d
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
