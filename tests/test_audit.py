@@ -87,3 +87,11 @@ def test_seeded_kmeans_is_stable(spark, data_dir):
         x = raw[r["ticket_id"]] / np.linalg.norm(raw[r["ticket_id"]])
         d = 1 - centres @ x
         assert d[names.index(r["cluster"])] <= d.min() + 1e-9
+
+
+def test_centroid_audit_matches_sql(spark, data_dir, scratch_dir):
+    assert_matches_sql(jobs.centroid_audit(spark, data_dir, out_dir=scratch_dir), jobs.CENTROID_AUDIT_SQL, data_dir)
+
+
+def test_dashboard_refresh_matches_sql(spark, odd_dir, scratch_dir):
+    assert_matches_sql(jobs.dashboard_refresh(spark, odd_dir, out_dir=scratch_dir), jobs.DASHBOARD_REFRESH_SQL, odd_dir)

@@ -462,3 +462,92 @@ SELECT l.department, l.week_start, c.tickets::BIGINT AS tickets,
        CASE WHEN p IS NULL THEN NULL ELSE round(""" + common.sql_cosine("l.c", "l.p") + """, 4) END AS drift
 FROM lagged l JOIN cnt c USING (department, week_start)"""
 )
+
+
+def department_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted department and confidence for every usable ticket.
+
+    Trains on labelled tickets whose id is not a multiple of five, saves the
+    fitted model and a one-row test-accuracy report under ``out_dir``.
+    """
+    from vectorlens.operators import classifier
+
+    out = out_dir or job_dir(spark, "department_classifier")
+    rows = common.vectors(common.tickets(spark, data_dir), require_label=False, payload=()).cache()
+    pred, report = classifier.train_and_predict(rows, F.pmod(F.col("id"), F.lit(5)) == 0, f"{out}/model")
+    spark.createDataFrame([report]).write.mode("overwrite").parquet(f"{out}/report")
+    pred.select(
+        F.col("id").alias("ticket_id"), F.col("label").alias("department"), "predicted", "confidence"
+    ).write.mode("overwrite").parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def centroid_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The label audit end to end: centroids, their distance matrix, per-row classes, accuracy.
+
+    The centroid table is written first and every later step reads it, so the
+    centroids are computed once (per-department means, never the global mean).
+    """
+    out = out_dir or job_dir(spark, "centroid_audit")
+    v = _labelled(spark, data_dir)
+    centroids.label_centroids(v).write.mode("overwrite").parquet(f"{out}/label_centroids")
+    cents = spark.read.parquet(f"{out}/label_centroids")
+    centroids.centroid_distance_matrix(cents).write.mode("overwrite").parquet(f"{out}/centroid_distance_matrix")
+    classified = centroids.classify_rows(centroids.nearest_reference(v, cents))
+    _classified_out(classified).write.mode("overwrite").parquet(f"{out}/classify_rows")
+    c = spark.read.parquet(f"{out}/classify_rows").select(
+        F.col("ticket_id").alias("id"),
+        F.col("actual_label").alias("label"),
+        F.col("closest_centroid").alias("closest"),
+        "classification_status",
+    )
+    exact = classified.select("id", "closest_distance")
+    acc = centroids.classification_accuracy(c.join(exact, "id"))
+    acc.write.mode("overwrite").parquet(f"{out}/classification_accuracy")
+    return spark.read.parquet(f"{out}/classification_accuracy")
+
+
+CENTROID_AUDIT_SQL = CLASSIFICATION_ACCURACY_SQL
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute the dashboard: the overview row plus the tables behind its charts.
+
+    Writes anomaly level counts, the top misclassified tickets, the seeded
+    cluster summary, the department x cluster counts and rows per department,
+    all from one centroid table; returns the overview row.
+    """
+    out = out_dir or job_dir(spark, "dashboard_refresh")
+    t = common.tickets(spark, data_dir)
+    v = common.vectors(t)
+    centroids.label_centroids(v).write.mode("overwrite").parquet(f"{out}/label_centroids")
+    cents = spark.read.parquet(f"{out}/label_centroids")
+    anomaly.anomaly_level_counts(centroids.centroid_distances(v, cents)).write.mode("overwrite").parquet(
+        f"{out}/anomaly_level_counts"
+    )
+    classified = centroids.classify_rows(centroids.nearest_reference(v, cents))
+    (
+        classified.where(F.col("classification_status") == "Misclassified")
+        .orderBy(F.desc("closest_distance"), "id")
+        .limit(5)
+        .select(
+            F.col("id").alias("ticket_id"),
+            F.col("label").alias("actual_label"),
+            F.col("closest").alias("closest_centroid"),
+            "description",
+            F.round("closest_distance", 4).alias("distance_to_closest"),
+        )
+        .write.mode("overwrite")
+        .parquet(f"{out}/top_misclassified")
+    )
+    assigned = centroids.nearest_reference(common.vectors(t, require_label=False), cents)
+    _cluster_summary(assigned, cents).write.mode("overwrite").parquet(f"{out}/cluster_summary")
+    _label_cluster_matrix(assigned, cents).write.mode("overwrite").parquet(f"{out}/label_cluster_matrix")
+    t.groupBy("department").agg(F.count(F.lit(1)).cast("long").alias("cnt")).write.mode("overwrite").parquet(
+        f"{out}/count_by_label"
+    )
+    _overview(v, cents).write.mode("overwrite").parquet(f"{out}/corpus_overview")
+    return spark.read.parquet(f"{out}/corpus_overview")
+
+
+DASHBOARD_REFRESH_SQL = CORPUS_OVERVIEW_SQL
