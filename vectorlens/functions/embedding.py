@@ -43,22 +43,21 @@ def words(text) -> Column:
 
 
 def _signed_bincount(hashes: pd.Series, dim: int) -> pd.Series:
-    out = []
-    for h in hashes:
-        if h is None:
-            out.append(None)
-            continue
-        h = np.asarray(h, dtype=np.int64)
-        v = np.zeros(dim, dtype=np.float64)
-        if len(h):
-            pos = np.mod(h, dim)
-            sign = np.where((h >> 32) & 1, -1.0, 1.0)
-            np.add.at(v, pos, sign)
-        n = np.linalg.norm(v)
-        if n > 0:
-            v /= n
-        out.append(v.astype(np.float32))
-    return pd.Series(out)
+    """Scatter each row's signed word hashes into a unit vector, one batch at a time."""
+    present = np.array([h is not None for h in hashes], dtype=bool)
+    lists = [np.asarray(h, dtype=np.int64) for h in hashes if h is not None]
+    mat = np.zeros((len(lists), dim), dtype=np.float64)
+    if lists:
+        lengths = np.array([len(h) for h in lists])
+        flat = np.concatenate(lists) if lengths.sum() else np.zeros(0, dtype=np.int64)
+        rows = np.repeat(np.arange(len(lists)), lengths)
+        sign = np.where((flat >> 32) & 1, -1.0, 1.0)
+        np.add.at(mat, (rows, np.mod(flat, dim)), sign)
+        norms = np.linalg.norm(mat, axis=1)
+        norms[norms == 0] = 1.0
+        mat /= norms[:, None]
+    vecs = iter(mat.astype(np.float32))
+    return pd.Series([next(vecs) if p else None for p in present], dtype=object)
 
 
 class HashingEmbedder:
