@@ -95,3 +95,33 @@ def test_centroid_audit_matches_sql(spark, data_dir, scratch_dir):
 
 def test_dashboard_refresh_matches_sql(spark, odd_dir, scratch_dir):
     assert_matches_sql(jobs.dashboard_refresh(spark, odd_dir, out_dir=scratch_dir), jobs.DASHBOARD_REFRESH_SQL, odd_dir)
+
+
+def test_silhouette_needs_two_labels(spark):
+    from vectorlens.operators import clustering
+
+    df = spark.createDataFrame([(1, "A", [1.0, 0.0]), (2, "A", [0.0, 1.0])], "id long, label string, vec array<float>")
+    with pytest.raises(ValueError):
+        clustering.label_silhouette(df, dim=2)
+
+
+def test_silhouette_hand_values_match_brute_force(spark):
+    from vectorlens.operators import clustering
+
+    rows = [(1, "A", [1.0, 0.0]), (2, "B", [0.0, 1.0]), (3, "A", [4.0, 3.0]), (4, "B", [-3.0, 4.0]),
+            (5, "A", [2.0, 0.0]), (6, "B", [2.0, 1.0]), (7, "C", [-1.0, 0.0])]
+    df = spark.createDataFrame(rows, "id long, label string, vec array<float>")
+    got = {r["label"]: r["silhouette"] for r in clustering.label_silhouette(df, dim=2).collect()}
+    x = {i: np.array(v) / np.linalg.norm(v) for i, _, v in rows}
+    lab = {i: l for i, l, _ in rows}
+    per = {}
+    for i in x:
+        own = [j for j in x if j != i and lab[j] == lab[i]]
+        if not own:
+            s = 0.0
+        else:
+            a = np.mean([1 - x[i] @ x[j] for j in own])
+            b = min(np.mean([1 - x[i] @ x[j] for j in x if lab[j] == l]) for l in set(lab.values()) if l != lab[i])
+            s = 0.0 if max(a, b) == 0 else (b - a) / max(a, b)
+        per.setdefault(lab[i], []).append(s)
+    assert got == {l: round(float(np.mean(v)), 4) for l, v in per.items()}

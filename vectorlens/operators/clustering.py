@@ -197,6 +197,8 @@ def label_silhouette(df: DataFrame, dim: int = 384) -> DataFrame:
         F.count(F.lit(1)).alias("n"), vector_to_array(Summarizer.sum(array_to_vector("u"))).alias("s")
     )
     m = sums.count()
+    if m < 2:
+        raise ValueError("a silhouette needs at least two labels")
     _check_centres(m, dim)
     st = sums.orderBy("label").toArrow()
     names = st.column("label").to_pylist()
