@@ -45,13 +45,19 @@ def vector_problem(vec, dim: int = DEFAULT_DIM) -> Column:
 
 
 def is_usable(vec, dim: int = DEFAULT_DIM) -> Column:
-    """True for a vector of exactly ``dim`` non-NULL finite values, not all zero."""
+    """True for a vector of exactly ``dim`` non-NULL finite values, not all zero.
+
+    One pass over the elements: the sum of ``x * 0`` is NULL if an element is
+    NULL and NaN if one is NaN or infinite, else exactly 0.  ``array_max`` and
+    ``array_min`` (compiled built-ins) then rule out the all-zero vector.
+    """
     v = _col(vec)
+    probe = F.aggregate(v.cast("array<double>"), F.lit(0.0), lambda acc, x: acc + x * F.lit(0.0))
     return (
         v.isNotNull()
         & (F.size(v) == dim)
-        & F.forall(v, lambda x: x.isNotNull() & _finite(x))
-        & F.exists(v, lambda x: x != 0)
+        & F.coalesce(probe == 0, F.lit(False))
+        & ((F.array_max(v) != 0) | (F.array_min(v) != 0))
     )
 
 

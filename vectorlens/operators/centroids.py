@@ -61,15 +61,42 @@ def _broadcastable(centroids: DataFrame, dim: int) -> bool:
 
 
 def centroid_distances(df: DataFrame, centroids: DataFrame | None = None, dim: int = 384) -> DataFrame:
-    """Each labelled row with ``distance`` (unrounded) to its own label's centroid."""
+    """Each labelled row with ``distance`` (unrounded) to its own label's centroid.
+
+    Rows whose label has no centroid are dropped.  A checked-size centroid table
+    is shipped to every task and each Arrow batch is scored with NumPy (no
+    shuffle of ``df``); a larger one is joined on the label instead.
+    """
     labelled = df.where(F.col("label").isNotNull())
     cents = centroids if centroids is not None else label_centroids(labelled)
-    # The centroid table is small and read twice (size check, then the join).
+    # The centroid table is small and read twice (size check, then the search).
     cents = cents.select("label", "centroid").cache()
-    if _broadcastable(cents, dim):
-        cents = F.broadcast(cents)
-    joined = labelled.join(cents, "label")
-    return joined.withColumn("distance", cosine_distance(F.col("vec"), F.col("centroid"))).drop("centroid")
+    if not _broadcastable(cents, dim):
+        joined = labelled.join(cents, "label")
+        return joined.withColumn("distance", cosine_distance(F.col("vec"), F.col("centroid"))).drop("centroid")
+    keys, mat = _collect_references(cents, "label", "centroid", dim)
+    bc = df.sparkSession.sparkContext.broadcast((keys, mat))
+    schema = T.StructType(labelled.schema.fields + [T.StructField("distance", T.DoubleType(), True)])
+
+    def run(batches):
+        ks, m = bc.value
+        pos = {k: i for i, k in enumerate(ks)}
+        for batch in batches:
+            t = pa.Table.from_batches([batch])
+            if t.num_rows == 0:
+                continue
+            idx = np.array([pos.get(v, -1) for v in t.column("label").to_pylist()], dtype=np.int64)
+            keep = idx >= 0
+            if not keep.all():
+                t = t.filter(pa.array(keep))
+                idx = idx[keep]
+            if t.num_rows == 0:
+                continue
+            x = tiles.unit_matrix(t, "vec", dim)
+            d = np.round(1.0 - np.einsum("ij,ij->i", x, m[idx]), tiles.SNAP_DECIMALS)
+            yield from t.append_column("distance", pa.array(d, pa.float64())).to_batches()
+
+    return labelled.mapInArrow(run, schema)
 
 
 def centroid_distance_matrix(centroids: DataFrame) -> DataFrame:
