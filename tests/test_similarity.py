@@ -92,3 +92,15 @@ def test_duplicate_groups_match_brute_force_components(spark, data_dir):
     exp = {n: (min(m), len(m)) for m in comps.values() for n in m}
     assert got == exp
     assert len(exp) > 0
+
+
+def test_duplicate_group_labels_lists_groups_spanning_departments(spark, data_dir):
+    groups = {r["ticket_id"]: r["group_id"] for r in jobs.duplicate_groups(spark, data_dir).collect()}
+    dep = dict(duck(data_dir).execute("SELECT ticket_id, department FROM tickets").fetchall())
+    labels = {}
+    for t, g in groups.items():
+        if dep[t] is not None:
+            labels.setdefault(g, set()).add(dep[t])
+    exp = {g: sorted(s) for g, s in labels.items() if len(s) > 1}
+    got = {r["group_id"]: list(r["labels"]) for r in jobs.duplicate_group_labels(spark, data_dir).collect()}
+    assert got == exp
