@@ -310,12 +310,10 @@ def nearest_neighbours(df: DataFrame, k: int = 5, dim: int = 384) -> DataFrame:
             d = tiles.distances(x, y)
             sides = [(d, il, ir), (d.T, ir, il)]
         for dm, rows, cols in sides:
-            for r in range(dm.shape[0]):
-                idx = tiles.top_k_indices(dm[r], cols, k)
-                idx = idx[np.isfinite(dm[r, idx])]
-                out_id.append(np.full(len(idx), rows[r], dtype=np.int64))
-                out_nb.append(cols[idx])
-                out_d.append(dm[r, idx])
+            r, c = tiles.row_top_k(dm, cols, k)
+            out_id.append(rows[r])
+            out_nb.append(cols[c])
+            out_d.append(dm[r, c])
         cat = lambda parts, t: np.concatenate(parts).astype(t) if parts else np.zeros(0, t)
         return pa.table(
             {

@@ -163,3 +163,28 @@ def top_k_indices(d_row: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
         cand = np.arange(n)
     order = np.lexsort((ids[cand], d_row[cand]))
     return cand[order[:k]]
+
+
+def row_top_k(d: np.ndarray, col_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of ``d``, the k smallest finite entries, ties by smaller column id.
+
+    Vectorized over the whole tile: the k-th smallest value per row bounds the
+    candidates, which are then ordered by (row, distance, id) and cut at k.
+    Returns (row indices, column indices) in rank order within each row.
+    """
+    n, m = d.shape
+    if n == 0 or m == 0 or k <= 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    if k < m:
+        kth = np.partition(d, k - 1, axis=1)[:, k - 1]
+        mask = d <= kth[:, None]
+    else:
+        mask = np.ones(d.shape, dtype=bool)
+    mask &= np.isfinite(d)
+    r, c = np.nonzero(mask)
+    order = np.lexsort((col_ids[c], d[r, c], r))
+    r, c = r[order], c[order]
+    starts = np.searchsorted(r, np.arange(n))
+    rank = np.arange(len(r)) - starts[r]
+    keep = rank < k
+    return r[keep], c[keep]
