@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from vectorlens.operators import anomaly, centroids
 from vectorlens.plans import anomaly as jobs

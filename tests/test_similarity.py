@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from vectorlens.operators import pairs
 from vectorlens.plans import search as search_jobs

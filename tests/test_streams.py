@@ -1,7 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, duck
 from vectorlens.plans import search as search_jobs

@@ -9,8 +9,6 @@ data it has not seen.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer
@@ -42,7 +40,7 @@ def predict_logistic(model, rows: DataFrame) -> DataFrame:
 
 
 def predict_centroid(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """Nearest training centroid; confidence is its softmax weight over all centroids."""
+    """Nearest training centroid; confidence is its cosine similarity mapped to [0, 1] (1 - distance / 2)."""
     cents = centroids.label_centroids(train).cache()
     n = centroids.nearest_reference(rows, cents, out_key="predicted", out_distance="_d")
     return n.withColumn("confidence", F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - F.col("_d") / 2))).drop("_d")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlens.functions import embedding as emb
-from vectorlens.functions.vectors import DEFAULT_DIM, is_usable, l2_normalize, norm, vector_problem
+from vectorlens.functions.vectors import is_usable, l2_normalize, norm, vector_problem
 from vectorlens.operators import intake
 from vectorlens.plans import common
 from vectorlens.sources.tables import TICKETS_SCHEMA, job_dir, read_named
