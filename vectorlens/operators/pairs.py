@@ -155,9 +155,42 @@ def label_pair_stats(df: DataFrame, threshold: float = 0.15, dim: int = 384) ->
     )
 
 
+def within_label_stats(df: DataFrame, threshold: float = 0.15, dim: int = 384) -> DataFrame:
+    """Per label: pairs, pairs under ``threshold`` and distance sum, over same-label pairs only.
+
+    Tiles are formed inside each label (a large label is cut into bounded
+    blocks), so the work is the sum of squared label sizes rather than the
+    square of the table.  Same columns as :func:`label_pair_stats`.
+    """
+    from vectorlens.operators.approx import grouped_self_tiles
+
+    labelled = df.where(F.col("label").isNotNull()).select("id", "label", "vec")
+
+    def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
+        d, mask = _tile_pairs(left, right, diagonal, dim)
+        dv = d[mask]
+        lab = left.column("label")[0].as_py()
+        return pa.table(
+            {
+                "label_a": pa.array([lab], pa.string()),
+                "label_b": pa.array([lab], pa.string()),
+                "pairs": pa.array([int(dv.size)], pa.int64()),
+                "very_high": pa.array([int(np.count_nonzero(dv < threshold))], pa.int64()),
+                "sum_d": pa.array([float(dv.sum())], pa.float64()),
+            }
+        )
+
+    out = grouped_self_tiles(
+        labelled, ["label"], reducer, "label_a string, label_b string, pairs long, very_high long, sum_d double"
+    )
+    return out.groupBy("label_a", "label_b").agg(
+        F.sum("pairs").alias("pairs"), F.sum("very_high").alias("very_high"), F.sum("sum_d").alias("sum_d")
+    )
+
+
 def intra_label_similarity(df: DataFrame, threshold: float = 0.15, stats: DataFrame | None = None) -> DataFrame:
     """Same-label pair count, pairs under ``threshold``, their share and the mean distance."""
-    s = stats if stats is not None else label_pair_stats(df, threshold)
+    s = stats if stats is not None else within_label_stats(df, threshold)
     return (
         s.where(F.col("label_a") == F.col("label_b"))
         .select(
