@@ -61,6 +61,17 @@ def is_usable(vec, dim: int = DEFAULT_DIM) -> Column:
     )
 
 
+def to_vector(col, dim: int = DEFAULT_DIM, element: str = "float") -> Column:
+    """Coerce to ``array<element>`` of exactly ``dim`` values; a wrong length fails the query.
+
+    NULL stays NULL (a row not embedded yet).
+    """
+    v = _col(col).cast(f"array<{element}>")
+    return F.when(v.isNull() | (F.size(v) == dim), v).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {dim} values, got "), F.size(v).cast("string"))).cast(f"array<{element}>")
+    )
+
+
 def as_double(vec) -> Column:
     return _col(vec).cast("array<double>")
 
