@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vectorlens.operators.centroids import broadcast_if_small
+
 LEVELS = ("CRITICAL", "MODERATE", "MINOR")
 
 
@@ -87,7 +89,7 @@ def top_anomalies_per_label(distances: DataFrame, k: int = 5) -> DataFrame:
 def label_threshold_anomalies(distances: DataFrame, stats: DataFrame | None = None, sigmas: float = 1.0) -> DataFrame:
     """Rows whose rounded distance exceeds their own label's mean + sigmas x deviation."""
     st = stats if stats is not None else label_distance_stats(distances, sigmas)
-    st = F.broadcast(st.select("label", "anomaly_threshold"))
+    st = broadcast_if_small(st.select("label", "anomaly_threshold"))
     d = F.round("distance", 4)
     return (
         distances.join(st, "label")

@@ -55,6 +55,11 @@ def label_centroids(df: DataFrame, scope: str = "label") -> DataFrame:
     )
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: int = 256, budget: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it fits ``budget``, else unchanged."""
+    return F.broadcast(df) if df.count() * row_bytes <= budget else df
+
+
 def _broadcastable(centroids: DataFrame, dim: int) -> bool:
     n = centroids.count()
     return n * (dim * 8 + 128) <= BROADCAST_BYTES
@@ -99,13 +104,13 @@ def centroid_distances(df: DataFrame, centroids: DataFrame | None = None, dim: i
     return labelled.mapInArrow(run, schema)
 
 
-def centroid_distance_matrix(centroids: DataFrame) -> DataFrame:
+def centroid_distance_matrix(centroids: DataFrame, dim: int = 384) -> DataFrame:
     """Cosine distance of every label pair with label_1 <= label_2, diagonal included."""
     a = centroids.select(F.col("label").alias("label_1"), F.col("centroid").alias("c1"))
     b = centroids.select(F.col("label").alias("label_2"), F.col("centroid").alias("c2"))
     d = cosine_distance(F.col("c1"), F.col("c2"))
     return (
-        a.join(F.broadcast(b), F.col("label_1") <= F.col("label_2"))
+        a.join(broadcast_if_small(b, dim * 8 + 128), F.col("label_1") <= F.col("label_2"))
         .select("label_1", "label_2", (F.round(d, 4) + F.lit(0.0)).alias("cosine_distance"))
         .orderBy("label_1", "label_2")
     )

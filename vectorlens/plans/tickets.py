@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vectorlens.functions import embedding as emb
 from vectorlens.functions.vectors import is_usable, l2_normalize, norm, vector_problem
 from vectorlens.operators import intake
+from vectorlens.operators.centroids import broadcast_if_small
 from vectorlens.plans import common
 from vectorlens.sources.tables import TICKETS_SCHEMA, job_dir, read_named
 
@@ -126,7 +127,7 @@ def severity_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     deps = read_named(spark, data_dir, "departments").select(
         F.upper(F.trim("department")).alias("_key"), "default_severity"
     )
-    j = t.join(F.broadcast(deps), F.upper(F.trim(t["department"])) == F.col("_key"))
+    j = t.join(broadcast_if_small(deps), F.upper(F.trim(t["department"])) == F.col("_key"))
     return j.where(
         F.col("severity").isNull() | (F.upper(F.trim("severity")) != F.upper(F.trim("default_severity")))
     ).select("ticket_id", t["department"], "severity", "default_severity")

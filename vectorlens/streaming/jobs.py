@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vectorlens.functions import embedding as emb
 from vectorlens.functions.vectors import cosine_distance, is_usable
 from vectorlens.operators import intake
+from vectorlens.operators.centroids import broadcast_if_small
 from vectorlens.streaming.runner import batch_writer, latest_per_key, read_batches
 
 
@@ -77,7 +78,7 @@ def start_anomaly_alerts(tickets: DataFrame, reference: DataFrame, out: str, onc
     fixed reference set and joined as a small static table.
     """
     usable = tickets.where(F.col("department").isNotNull() & is_usable("embedding"))
-    j = usable.join(F.broadcast(reference), usable["department"] == reference["label"])
+    j = usable.join(broadcast_if_small(reference, 384 * 8 + 128), usable["department"] == reference["label"])
     d = F.round(cosine_distance(F.col("embedding"), F.col("centroid")), 4)
     alerts = j.select("ticket_id", "department", d.alias("distance"), "anomaly_threshold").where(
         F.col("distance") > F.col("anomaly_threshold")
@@ -106,17 +107,25 @@ def start_similar_bursts(
     usable = tickets.where(F.col("department").isNotNull() & is_usable("embedding")).select(
         "ticket_id", "department", "opened_at", "embedding"
     )
+    # The join key adds a time bucket as wide as the window, and each left row
+    # also visits its two neighbouring buckets, so a pair within the window
+    # meets exactly once while a busy department is spread over many keys.
+    width = window_minutes * 60
+    bucket = lambda c: F.floor(F.unix_timestamp(c) / F.lit(width)).cast("long")
     a = usable.select(
         F.col("ticket_id").alias("id1"), F.col("department").alias("d1"), F.col("opened_at").alias("opened_1"),
         F.col("opened_at").cast("timestamp").alias("t1"), F.col("embedding").alias("v1"),
     ).withWatermark("t1", lateness)
+    a = a.withColumn("k1", F.explode(F.array(*[bucket(F.col("t1")) + F.lit(o) for o in (-1, 0, 1)])))
     b = usable.select(
         F.col("ticket_id").alias("id2"), F.col("department").alias("d2"), F.col("opened_at").alias("opened_2"),
         F.col("opened_at").cast("timestamp").alias("t2"), F.col("embedding").alias("v2"),
     ).withWatermark("t2", lateness)
+    b = b.withColumn("k2", bucket(F.col("t2")))
     span = F.expr(f"INTERVAL {window_minutes} MINUTES")
     cond = (
         (F.col("d1") == F.col("d2"))
+        & (F.col("k1") == F.col("k2"))
         & (F.col("id1") < F.col("id2"))
         & (F.col("t2") >= F.col("t1") - span)
         & (F.col("t2") <= F.col("t1") + span)
