@@ -52,7 +52,9 @@ def is_usable(vec, dim: int = DEFAULT_DIM) -> Column:
     ``array_min`` (compiled built-ins) then rule out the all-zero vector.
     """
     v = _col(vec)
-    probe = F.aggregate(v.cast("array<double>"), F.lit(0.0), lambda acc, x: acc + x * F.lit(0.0))
+    # Start from (first element x 0) so the sum keeps the element type, float or double.
+    zero = F.try_element_at(v, F.lit(1)) * F.lit(0)
+    probe = F.aggregate(v, zero, lambda acc, x: acc + x * F.lit(0))
     return (
         v.isNotNull()
         & (F.size(v) == dim)
