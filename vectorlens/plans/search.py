@@ -34,7 +34,24 @@ def search_refs(tickets: DataFrame) -> DataFrame:
 
 
 def answer(requests: DataFrame, tickets: DataFrame) -> DataFrame:
-    r = search.knn_search(search_queries(requests), search_refs(tickets))
+    """Top-k tickets per request, searching each distinct (vector, filter) once.
+
+    Identical requests (a popular text can be a large share of all requests)
+    are collapsed first; the search runs with the largest k of each group and
+    every request keeps its own first k results, which are the same rows a
+    separate search would return.
+    """
+    q = search_queries(requests)
+    groups = q.groupBy("vec", "filter_key").agg(F.min("qid").alias("gid"), F.max("k").alias("k_max"))
+    g = groups.select(F.col("vec").alias("g_vec"), F.col("filter_key").alias("g_filter"), "gid")
+    members = q.join(g, q["vec"].eqNullSafe(g["g_vec"]) & q["filter_key"].eqNullSafe(g["g_filter"])).select(
+        "qid", "k", "gid"
+    )
+    found = search.knn_search(
+        groups.select(F.col("gid").alias("qid"), "vec", F.col("k_max").alias("k"), "filter_key"), search_refs(tickets)
+    )
+    found = found.select(F.col("qid").alias("gid"), "rank", "rid", "distance")
+    r = members.join(found, "gid").where(F.col("rank") <= F.col("k"))
     return r.select(
         F.col("qid").alias("request_id"),
         "rank",
