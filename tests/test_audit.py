@@ -17,6 +17,7 @@ CASES = [
     (jobs.cluster_summary, jobs.CLUSTER_SUMMARY_SQL),
     (jobs.label_cluster_matrix, jobs.LABEL_CLUSTER_MATRIX_SQL),
     (jobs.label_silhouette, jobs.LABEL_SILHOUETTE_SQL),
+    (jobs.silhouette_by_ticket, jobs.SILHOUETTE_BY_TICKET_SQL),
     (jobs.centroid_drift_weekly, jobs.CENTROID_DRIFT_WEEKLY_SQL),
 ]
 
@@ -125,3 +126,41 @@ def test_silhouette_hand_values_match_brute_force(spark):
             s = 0.0 if max(a, b) == 0 else (b - a) / max(a, b)
         per.setdefault(lab[i], []).append(s)
     assert got == {l: round(float(np.mean(v)), 4) for l, v in per.items()}
+
+
+def test_ticket_silhouettes_match_brute_force(spark):
+    from vectorlens.operators import clustering
+
+    # Row 7 is alone in C; row 9 has no label and gets no silhouette.
+    rows = [(1, "A", [1.0, 0.0]), (2, "B", [0.0, 1.0]), (3, "A", [4.0, 3.0]), (4, "B", [-3.0, 4.0]),
+            (5, "A", [2.0, 0.0]), (6, "B", [2.0, 1.0]), (7, "C", [-1.0, 0.0]), (9, None, [1.0, 1.0])]
+    df = spark.createDataFrame(rows, "id long, label string, vec array<float>")
+    got = {r["id"]: r for r in clustering.ticket_silhouettes(df, dim=2).collect()}
+    kept = [r for r in rows if r[1] is not None]
+    x = {i: np.array(v) / np.linalg.norm(v) for i, _, v in kept}
+    lab = {i: l for i, l, _ in kept}
+    assert set(got) == set(x)
+    for i in x:
+        own = [j for j in x if j != i and lab[j] == lab[i]]
+        means = {l: np.mean([1 - x[i] @ x[j] for j in x if lab[j] == l]) for l in sorted(set(lab.values())) if l != lab[i]}
+        nb = min(means, key=lambda l: (round(means[l], 12), l))
+        r = got[i]
+        assert r["nearest_other"] == nb
+        assert abs(r["other_distance"] - means[nb]) < 1e-9
+        if not own:
+            assert r["own_distance"] is None and r["s"] == 0.0
+        else:
+            a = np.mean([1 - x[i] @ x[j] for j in own])
+            assert abs(r["own_distance"] - a) < 1e-9
+            b = means[nb]
+            assert abs(r["s"] - (b - a) / max(a, b)) < 1e-9
+
+
+def test_ticket_silhouette_tie_goes_to_first_label(spark):
+    from vectorlens.operators import clustering
+
+    rows = [(1, "A", [1.0, 0.0]), (2, "A", [1.0, 0.1]), (3, "B", [0.0, 1.0]), (4, "C", [0.0, -1.0]), (5, "B", [0.0, 2.0])]
+    df = spark.createDataFrame(rows, "id long, label string, vec array<float>")
+    got = {r["id"]: r["nearest_other"] for r in clustering.ticket_silhouettes(df, dim=2).collect()}
+    # Row 1 is orthogonal to every B and C row: both means are exactly 1.
+    assert got[1] == "B"

@@ -184,12 +184,19 @@ def _farthest_rows(df: DataFrame, centres: np.ndarray, count: int, dim: int) ->
     return _unit_rows(_raw_matrix(picked, "vec", dim))
 
 
-def label_silhouette(df: DataFrame, dim: int = 384) -> DataFrame:
-    """Mean silhouette per label under cosine distance, without comparing pairs.
+def ticket_silhouettes(df: DataFrame, dim: int = 384) -> DataFrame:
+    """Cosine silhouette of every labelled row, without comparing pairs.
 
     With S_L the sum of label L's unit vectors, a row's mean distance to L's rows
     is 1 - x.S_L / n_L (its own label excludes the row itself), so each row
     needs one product with the m label sums: O(n m d) instead of O(n^2 d).
+
+    Returns ``id, label, own_distance`` (mean distance to the other rows of its
+    label, NULL for a label of one row), ``nearest_other`` (the other label
+    with the smallest mean distance; ties go to the first label name),
+    ``other_distance`` and ``s`` (0 for a label of one row or when both means
+    are 0).  Means are snapped to 12 decimals before the nearest label is
+    chosen, so exact ties do not depend on summation order.
     """
     labelled = df.where(F.col("label").isNotNull()).select("id", "label", "vec")
     unit = l2_normalize(labelled.select("label", "vec"), "vec", "u", out_type="double")
@@ -203,7 +210,7 @@ def label_silhouette(df: DataFrame, dim: int = 384) -> DataFrame:
     st = sums.orderBy("label").toArrow()
     names = st.column("label").to_pylist()
     counts = np.asarray(st.column("n").to_pylist(), dtype=np.float64)
-    smat = _raw_matrix(st, "s", dim) if names else np.zeros((0, dim))
+    smat = _raw_matrix(st, "s", dim)
     bc = df.sparkSession.sparkContext.broadcast((names, counts, smat))
 
     def run(batches):
@@ -219,18 +226,33 @@ def label_silhouette(df: DataFrame, dim: int = 384) -> DataFrame:
             rows = np.arange(len(own))
             self_dot = np.einsum("ij,ij->i", x, x)
             n_own = cnt[own]
+            single = n_own <= 1
             with np.errstate(divide="ignore", invalid="ignore"):
-                a = 1.0 - (dots[rows, own] - self_dot) / (n_own - 1)
-                mean_other = 1.0 - dots / cnt[None, :]
+                a = np.round(1.0 - (dots[rows, own] - self_dot) / (n_own - 1), 12)
+                mean_other = np.round(1.0 - dots / cnt[None, :], 12)
             mean_other[rows, own] = np.inf
-            b = mean_other.min(axis=1) if len(nm) > 1 else np.full(len(own), np.nan)
+            nearest = mean_other.argmin(axis=1)
+            b = mean_other[rows, nearest]
             mx = np.maximum(a, b)
             with np.errstate(divide="ignore", invalid="ignore"):
                 sil = (b - a) / mx
-            sil = np.where((n_own <= 1) | (mx == 0), 0.0, sil)
-            yield pa.RecordBatch.from_pydict({"label": t.column("label").combine_chunks(), "s": pa.array(sil, pa.float64())})
+            sil = np.where(single | (mx == 0), 0.0, sil)
+            yield pa.RecordBatch.from_pydict({
+                "id": t.column("id").combine_chunks(),
+                "label": t.column("label").combine_chunks(),
+                "own_distance": pa.array(np.where(single, np.nan, a), pa.float64(), mask=single),
+                "nearest_other": pa.array([nm[i] for i in nearest], pa.string()),
+                "other_distance": pa.array(b, pa.float64()),
+                "s": pa.array(sil, pa.float64()),
+            })
+
+    schema = "id long, label string, own_distance double, nearest_other string, other_distance double, s double"
+    return labelled.withColumn("id", F.col("id").cast("long")).mapInArrow(run, schema)
 
-    per_row = labelled.mapInArrow(run, "label string, s double")
+
+def label_silhouette(df: DataFrame, dim: int = 384) -> DataFrame:
+    """Mean silhouette per label under cosine distance (see :func:`ticket_silhouettes`)."""
+    per_row = ticket_silhouettes(df, dim)
     return per_row.groupBy("label").agg(F.count(F.lit(1)).alias("tickets"), F.round(F.avg("s"), 4).alias("silhouette"))
 
 

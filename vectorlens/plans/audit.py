@@ -376,6 +376,45 @@ SELECT department, count(*)::BIGINT AS tickets, round(avg(s), 4) AS silhouette F
 )
 
 
+def silhouette_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of every usable, labelled ticket, to list the worst-separated tickets.
+
+    Next to the silhouette it reports the ticket's mean distance to the rest of
+    its department and the other department it sits closest to on average, so a
+    negative value says which department the ticket resembles more.
+    """
+    s = clustering.ticket_silhouettes(_labelled(spark, data_dir))
+    return s.select(
+        F.col("id").alias("ticket_id"),
+        F.col("label").alias("department"),
+        F.round("own_distance", 4).alias("own_mean_distance"),
+        F.col("nearest_other").alias("nearest_other_department"),
+        F.round("other_distance", 4).alias("other_mean_distance"),
+        F.round("s", 4).alias("silhouette"),
+    )
+
+
+SILHOUETTE_BY_TICKET_SQL = (
+    "WITH" + common.SQL_USABLE + """,
+p AS (
+  SELECT a.ticket_id, b.department AS db, """ + common.sql_cosine("a.v", "b.v") + """ AS d
+  FROM usable a JOIN usable b ON a.ticket_id <> b.ticket_id
+),
+per AS (SELECT ticket_id, db, round(avg(d), 12) AS m FROM p GROUP BY 1, 2),
+ab AS (
+  SELECT u.ticket_id, u.department,
+         (SELECT m FROM per WHERE per.ticket_id = u.ticket_id AND db = u.department) AS a,
+         (SELECT db FROM per WHERE per.ticket_id = u.ticket_id AND db <> u.department ORDER BY m, db LIMIT 1) AS nb,
+         (SELECT min(m) FROM per WHERE per.ticket_id = u.ticket_id AND db <> u.department) AS b
+  FROM usable u
+)
+SELECT ticket_id, department, round(a, 4) AS own_mean_distance, nb AS nearest_other_department,
+       round(b, 4) AS other_mean_distance,
+       round(CASE WHEN a IS NULL OR greatest(a, b) = 0 THEN 0.0 ELSE (b - a) / greatest(a, b) END, 4) AS silhouette
+FROM ab"""
+)
+
+
 # -- centroid maintenance -------------------------------------------------------------------------
 
 
