@@ -65,3 +65,40 @@ def test_approx_quantiles_within_one_percent_of_exact_rank(spark, data_dir):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
             assert ranks, (dep, col)
             assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n), (dep, col, ranks, target)
+
+
+def test_neighbour_recall_counts_ties_as_equal(spark):
+    from vectorlens.operators import approx
+
+    cols = "id long, neighbour_id long, distance double"
+    exact = spark.createDataFrame(
+        [(1, 2, 0.1), (1, 3, 0.2), (2, 1, 0.1), (2, 3, 0.3), (3, 1, 0.2), (3, 2, 0.3), (4, 1, 0.5)], cols
+    )
+    # Row 1: neighbour 5 ties with the exact 2nd distance, so it counts; row 2 finds one of two;
+    # row 3 is missing from the found lists; row 4 has a single other row and finds it.
+    found = spark.createDataFrame([(1, 2, 0.1), (1, 5, 0.2), (2, 1, 0.1), (2, 4, 0.35), (4, 1, 0.5)], cols)
+    got = {r["id"]: (r["expected"], r["hits"], r["recall"]) for r in approx.neighbour_recall(found, exact).collect()}
+    assert got == {1: (2, 2, 1.0), 2: (2, 1, 0.5), 3: (2, 0, 0.0), 4: (1, 1, 1.0)}
+
+
+def test_neighbour_recall_report_matches_brute_force(spark, data_dir):
+    report = {r["department"]: r for r in jobs.neighbour_recall_report(spark, data_dir).collect()}
+    found = {}
+    for r in jobs.approx_nearest_neighbours(spark, data_dir).collect():
+        found.setdefault(r["ticket_id"], []).append(r["distance"])
+    exact = {}
+    for t, _, _, d in duck(data_dir).execute(similarity.NEAREST_NEIGHBOURS_SQL).fetchall():
+        exact.setdefault(t, []).append(d)
+    dept = dict(duck(data_dir).execute("SELECT ticket_id, department FROM tickets").fetchall())
+    per = {}
+    for t, ds in exact.items():
+        kth = max(ds)
+        hits = min(sum(1 for d in found.get(t, []) if d <= kth + 1e-9), len(ds))
+        per.setdefault(dept[t], []).append(hits / len(ds))
+    assert set(report) == set(per)
+    for d, rec in per.items():
+        r = report[d]
+        assert r["tickets"] == len(rec)
+        assert abs(r["mean_recall"] - round(float(np.mean(rec)), 4)) < 1e-3
+        assert abs(r["min_recall"] - min(rec)) < 1e-9
+        assert r["full_recall_tickets"] == sum(1 for x in rec if x == 1.0)

@@ -326,7 +326,10 @@ def top_similar_pairs(df: DataFrame, k: int = 30, dim: int = 384) -> DataFrame:
 
 
 def nearest_neighbours(df: DataFrame, k: int = 5, dim: int = 384) -> DataFrame:
-    """For each row, its k nearest other rows, ties by smaller neighbour id, ranked 1..k."""
+    """For each row, its k nearest other rows, ties by smaller neighbour id, ranked 1..k.
+
+    Returns ``id, rank, neighbour_id, distance`` with the unrounded distance.
+    """
     blocks = default_blocks(df)
 
     def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
@@ -361,12 +364,7 @@ def nearest_neighbours(df: DataFrame, k: int = 5, dim: int = 384) -> DataFrame:
     return (
         cands.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select(
-            F.col("id").alias("ticket_id"),
-            F.col("rank").cast("int").alias("rank"),
-            "neighbour_id",
-            F.round("distance", 4).alias("distance"),
-        )
+        .select("id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance")
     )
 
 
