@@ -103,3 +103,42 @@ def test_duplicate_group_labels_lists_groups_spanning_departments(spark, data_di
     exp = {g: sorted(s) for g, s in labels.items() if len(s) > 1}
     got = {r["group_id"]: list(r["labels"]) for r in jobs.duplicate_group_labels(spark, data_dir).collect()}
     assert got == exp
+
+
+def _union_find(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in parent}
+
+
+def test_connected_components_on_chains_stars_and_loops(spark):
+    from vectorlens.operators import clustering
+
+    chain = [(i, i + 1) for i in range(100, 140)]                   # long path: needs several rounds
+    zigzag = [(200 + 2 * i, 300 - i) for i in range(15)] + [(300 - i, 202 + 2 * i) for i in range(15)]
+    star = [(500, j) for j in range(501, 520)]                       # settled after the first step
+    odd = [(7, 7), (8, 9), (9, 8), (8, 9)]                           # self loop, both directions, repeats
+    edges = chain + zigzag + star + odd
+    df = spark.createDataFrame(edges, "a long, b long")
+    got = {r["node"]: r["lab"] for r in clustering.connected_components(df).collect()}
+    want = {n: root for n, root in _union_find([(a, b) for a, b in edges if a != b]).items()}
+    assert got == want
+
+
+def test_connected_components_star_only(spark):
+    from vectorlens.operators import clustering
+
+    df = spark.createDataFrame([(10, j) for j in range(11, 30)] + [(3, 4)], "a long, b long")
+    got = {r["node"]: r["lab"] for r in clustering.connected_components(df).collect()}
+    assert got == {**{j: 10 for j in range(10, 30)}, 3: 3, 4: 3}

@@ -319,25 +319,44 @@ def duplicate_links(df: DataFrame, duplicate: float, dim: int = 384) -> DataFram
 def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """Smallest node id of each node's component, for an undirected edge list (a, b).
 
-    Min-label propagation with pointer jumping; each round's labels are
-    checkpointed to the cluster's shared folder so lineage stays short and a lost
-    executor recomputes one round, not all of them.
+    Min-label propagation with pointer jumping.  Every node starts at the
+    smaller of its own id and its neighbours' smallest id (for groups found as
+    stars, such as duplicates merged inside tiles, that is often already the
+    answer, which one check over the edges confirms); each round then takes
+    the neighbours' smallest label and jumps to the label's own label.  A round
+    keeps the previous label next to the new one, so convergence is read from
+    the round's checkpoint without joining it back.  Checkpoints go to the
+    cluster's shared folder, so lineage stays one round long and a lost executor
+    recomputes one round, not all of them.
     """
     e = edges.select(F.col("a"), F.col("b")).union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     e = e.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = e.select(F.col("a").alias("node")).distinct().withColumn("lab", F.col("node")).checkpoint()
+    labels = (
+        e.groupBy(F.col("a").alias("node"))
+        .agg(F.min("b").alias("m"))
+        .select("node", F.least("node", "m").alias("lab"))
+        .checkpoint()
+    )
+    # A node's label is always a member of its component, and the component's
+    # smallest id keeps its own id as label; so once every edge joins equal
+    # labels, each label is its component's smallest id.
+    la = labels.select(F.col("node").alias("a"), F.col("lab").alias("la"))
+    lb = labels.select(F.col("node").alias("b"), F.col("lab").alias("lb"))
+    if e.join(la, "a").join(lb, "b").where(F.col("la") != F.col("lb")).limit(1).count() == 0:
+        return labels
     for _ in range(max_iter):
-        nb = e.join(labels.withColumnRenamed("node", "b").withColumnRenamed("lab", "nlab"), "b")
+        nb = e.join(labels.select(F.col("node").alias("b"), F.col("lab").alias("nlab")), "b")
         m = nb.groupBy(F.col("a").alias("node")).agg(F.min("nlab").alias("m"))
-        step = labels.join(m, "node", "left").select("node", F.least("lab", F.coalesce("m", "lab")).alias("lab"))
+        step = labels.join(m, "node", "left").select(
+            "node", F.col("lab").alias("old"), F.least("lab", F.coalesce("m", "lab")).alias("lab")
+        )
+        parent = step.select(F.col("node").alias("p"), F.col("lab").alias("plab"))
         jumped = (
-            step.alias("s")
-            .join(step.select(F.col("node").alias("p"), F.col("lab").alias("plab")), F.col("s.lab") == F.col("p"), "left")
-            .select(F.col("node"), F.least(F.col("lab"), F.coalesce("plab", "lab")).alias("lab"))
+            step.join(parent, F.col("lab") == F.col("p"), "left")
+            .select("node", "old", F.least(F.col("lab"), F.coalesce("plab", "lab")).alias("lab"))
             .checkpoint()
         )
-        changed = jumped.join(labels.withColumnRenamed("lab", "old"), "node").where(F.col("lab") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "lab")
+        if jumped.where(F.col("lab") != F.col("old")).limit(1).count() == 0:
             break
     return labels
