@@ -43,7 +43,7 @@ def test_closest_never_farther_than_own(spark, data_dir):
 
     v = common.vectors(common.tickets(spark, data_dir))
     c = centroids.label_centroids(v)
-    d = centroids.nearest_reference(centroids.centroid_distances(v, c), c)
+    d = centroids.nearest_reference(centroids.centroid_distances(v, c, keep_vec=True), c)
     assert d.where(F.col("closest_distance") > F.col("distance") + 1e-12).count() == 0
 
 

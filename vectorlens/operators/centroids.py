@@ -65,12 +65,16 @@ def _broadcastable(centroids: DataFrame, dim: int) -> bool:
     return n * (dim * 8 + 128) <= BROADCAST_BYTES
 
 
-def centroid_distances(df: DataFrame, centroids: DataFrame | None = None, dim: int = 384) -> DataFrame:
+def centroid_distances(
+    df: DataFrame, centroids: DataFrame | None = None, dim: int = 384, keep_vec: bool = False
+) -> DataFrame:
     """Each labelled row with ``distance`` (unrounded) to its own label's centroid.
 
     Rows whose label has no centroid are dropped.  A checked-size centroid table
     is shipped to every task and each Arrow batch is scored with NumPy (no
-    shuffle of ``df``); a larger one is joined on the label instead.
+    shuffle of ``df``); a larger one is joined on the label instead.  The
+    vector itself is dropped unless ``keep_vec`` asks for it, so it does not
+    travel back from the Python workers when nothing downstream reads it.
     """
     labelled = df.where(F.col("label").isNotNull())
     cents = centroids if centroids is not None else label_centroids(labelled)
@@ -78,10 +82,12 @@ def centroid_distances(df: DataFrame, centroids: DataFrame | None = None, dim: i
     cents = cents.select("label", "centroid").cache()
     if not _broadcastable(cents, dim):
         joined = labelled.join(cents, "label")
-        return joined.withColumn("distance", cosine_distance(F.col("vec"), F.col("centroid"))).drop("centroid")
+        out = joined.withColumn("distance", cosine_distance(F.col("vec"), F.col("centroid"))).drop("centroid")
+        return out if keep_vec else out.drop("vec")
     keys, mat = _collect_references(cents, "label", "centroid", dim)
     bc = df.sparkSession.sparkContext.broadcast((keys, mat))
-    schema = T.StructType(labelled.schema.fields + [T.StructField("distance", T.DoubleType(), True)])
+    kept = [f for f in labelled.schema.fields if keep_vec or f.name != "vec"]
+    schema = T.StructType(kept + [T.StructField("distance", T.DoubleType(), True)])
 
     def run(batches):
         ks, m = bc.value
@@ -99,6 +105,8 @@ def centroid_distances(df: DataFrame, centroids: DataFrame | None = None, dim: i
                 continue
             x = tiles.unit_matrix(t, "vec", dim)
             d = np.round(1.0 - np.einsum("ij,ij->i", x, m[idx]), tiles.SNAP_DECIMALS)
+            if not keep_vec:
+                t = t.drop_columns(["vec"])
             yield from t.append_column("distance", pa.array(d, pa.float64())).to_batches()
 
     return labelled.mapInArrow(run, schema)

@@ -162,7 +162,7 @@ ORDER BY dist DESC, ticket_id LIMIT 5"""
 
 
 def _overview(v: DataFrame, cents: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    d = centroids.centroid_distances(v, cents)
+    d = centroids.centroid_distances(v, cents, keep_vec=True)
     n = centroids.nearest_reference(d, cents).withColumn("own_d", F.round("distance", 4))
     mu = n.agg(F.avg("own_d").alias("mu"))
     j = n.crossJoin(F.broadcast(mu))
