@@ -164,3 +164,22 @@ def test_ticket_silhouette_tie_goes_to_first_label(spark):
     got = {r["id"]: r["nearest_other"] for r in clustering.ticket_silhouettes(df, dim=2).collect()}
     # Row 1 is orthogonal to every B and C row: both means are exactly 1.
     assert got[1] == "B"
+
+
+def test_over_budget_reference_tables_use_joins_with_same_results(spark, data_dir, monkeypatch):
+    from vectorlens.operators import centroids
+    from vectorlens.plans import common
+
+    v = common.vectors(common.tickets(spark, data_dir))
+    c = centroids.label_centroids(v).cache()
+
+    def rows(df, cols):
+        return sorted((r["id"],) + tuple(round(r[x], 9) if isinstance(r[x], float) else r[x] for x in cols) for r in df.collect())
+
+    own = rows(centroids.centroid_distances(v, c), ["label", "distance"])
+    near = rows(centroids.nearest_reference(v, c), ["closest", "closest_distance"])
+    # A budget below one centroid row sends both searches down their join paths.
+    monkeypatch.setattr(centroids, "BROADCAST_BYTES", 1)
+    assert centroids._collect_references(c, "label", "centroid", 384) is None
+    assert rows(centroids.centroid_distances(v, c), ["label", "distance"]) == own
+    assert rows(centroids.nearest_reference(v, c), ["closest", "closest_distance"]) == near

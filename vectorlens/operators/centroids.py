@@ -60,9 +60,8 @@ def broadcast_if_small(df: DataFrame, row_bytes: int = 256, budget: int = BROADC
     return F.broadcast(df) if df.count() * row_bytes <= budget else df
 
 
-def _broadcastable(centroids: DataFrame, dim: int) -> bool:
-    n = centroids.count()
-    return n * (dim * 8 + 128) <= BROADCAST_BYTES
+def _max_broadcast_rows(dim: int) -> int:
+    return BROADCAST_BYTES // (dim * 8 + 128)
 
 
 def centroid_distances(
@@ -78,13 +77,13 @@ def centroid_distances(
     """
     labelled = df.where(F.col("label").isNotNull())
     cents = centroids if centroids is not None else label_centroids(labelled)
-    # The centroid table is small and read twice (size check, then the search).
-    cents = cents.select("label", "centroid").cache()
-    if not _broadcastable(cents, dim):
+    cents = cents.select("label", "centroid")
+    refs = _collect_references(cents, "label", "centroid", dim)
+    if refs is None:
         joined = labelled.join(cents, "label")
         out = joined.withColumn("distance", cosine_distance(F.col("vec"), F.col("centroid"))).drop("centroid")
         return out if keep_vec else out.drop("vec")
-    keys, mat = _collect_references(cents, "label", "centroid", dim)
+    keys, mat = refs
     bc = df.sparkSession.sparkContext.broadcast((keys, mat))
     kept = [f for f in labelled.schema.fields if keep_vec or f.name != "vec"]
     schema = T.StructType(kept + [T.StructField("distance", T.DoubleType(), True)])
@@ -125,7 +124,15 @@ def centroid_distance_matrix(centroids: DataFrame, dim: int = 384) -> DataFrame:
 
 
 def _collect_references(centroids: DataFrame, key: str, vec: str, dim: int):
-    table = centroids.select(key, vec).orderBy(key).toArrow()
+    """``(keys, unit matrix)`` sorted by key, or None when the table is over the budget.
+
+    One bounded job both proves the size and fetches the rows: at most one row
+    past the budget's row count reaches the driver.
+    """
+    cap = _max_broadcast_rows(dim)
+    table = centroids.select(key, vec).orderBy(key).limit(cap + 1).toArrow()
+    if table.num_rows > cap:
+        return None
     keys = table.column(key).to_pylist()
     mat = tiles.unit_matrix(table, vec, dim) if keys else np.zeros((0, dim))
     return keys, mat
@@ -146,10 +153,11 @@ def nearest_reference(
     searched with one matrix product per Arrow batch (no shuffle of ``df``); a
     larger one goes through the exact tile join with k = 1.
     """
-    if not _broadcastable(centroids, dim):
+    refs = _collect_references(centroids, key, vec, dim)
+    if refs is None:
         return _nearest_reference_tiled(df, centroids, key, vec, out_key, out_distance, dim)
     spark = df.sparkSession
-    keys, mat = _collect_references(centroids, key, vec, dim)
+    keys, mat = refs
     bc = spark.sparkContext.broadcast((keys, mat))
     schema = T.StructType(
         df.schema.fields

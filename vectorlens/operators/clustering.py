@@ -203,11 +203,12 @@ def ticket_silhouettes(df: DataFrame, dim: int = 384) -> DataFrame:
     sums = unit.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"), vector_to_array(Summarizer.sum(array_to_vector("u"))).alias("s")
     )
-    m = sums.count()
+    # One bounded fetch checks the label count against the budget and brings the sums.
+    st = sums.orderBy("label").limit(BROADCAST_BYTES // (dim * 8) + 1).toArrow()
+    m = st.num_rows
     if m < 2:
         raise ValueError("a silhouette needs at least two labels")
     _check_centres(m, dim)
-    st = sums.orderBy("label").toArrow()
     names = st.column("label").to_pylist()
     counts = np.asarray(st.column("n").to_pylist(), dtype=np.float64)
     smat = _raw_matrix(st, "s", dim)
