@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from vectorlens.operators import pairs
@@ -142,3 +143,60 @@ def test_connected_components_star_only(spark):
     df = spark.createDataFrame([(10, j) for j in range(11, 30)] + [(3, 4)], "a long, b long")
     got = {r["node"]: r["lab"] for r in clustering.connected_components(df).collect()}
     assert got == {**{j: 10 for j in range(10, 30)}, 3: 3, 4: 3}
+
+
+def test_top_k_per_query_keeps_best_rows_with_ties_by_id():
+    import pyarrow as pa
+
+    from vectorlens.operators import search
+
+    t = pa.table({
+        "qid": pa.array([1, 1, 1, 1, 2, 2, 3], pa.int64()),
+        "rid": pa.array([9, 4, 7, 2, 5, 6, 1], pa.int64()),
+        "distance": pa.array([0.1, 0.1, 0.3, 0.2, 0.5, 0.4, 0.0], pa.float64()),
+        "k": pa.array([2, 2, 2, 2, 5, 5, 1], pa.int64()),
+    })
+    got = sorted(zip(*[search.top_k_per_query(t).column(c).to_pylist() for c in ("qid", "rid")]))
+    assert got == [(1, 4), (1, 9), (2, 5), (2, 6), (3, 1)]
+
+
+def _knn_rows(spark):
+    rng = np.random.default_rng(5)
+    refs = [(i, [float(x) for x in rng.normal(size=4)], ["A", "B", None][i % 3]) for i in range(1, 61)]
+    refs += [(100 + i, refs[i][1], "A") for i in range(5)]          # exact copies: ties broken by id
+    queries = [(i, [float(x) for x in rng.normal(size=4)], k, f)
+               for i, (k, f) in enumerate([(1, None), (3, "A"), (5, "B"), (80, None), (2, "Z"), (4, None)], start=1)]
+    queries.append((7, refs[0][1], 3, None))                         # distance 0 to ref 1 and its copy 100
+    return queries, refs
+
+
+def _brute_knn(queries, refs):
+    out = set()
+    for qid, qv, k, f in queries:
+        q = np.array(qv) / np.linalg.norm(qv)
+        cand = []
+        for rid, rv, lab in refs:
+            if f is not None and lab != f:
+                continue
+            r = np.array(rv) / np.linalg.norm(rv)
+            cand.append((round(1 - float(q @ r), 9), rid))
+        for rank, (d, rid) in enumerate(sorted(cand)[:k], start=1):
+            out.add((qid, rank, rid))
+    return out
+
+
+def test_knn_search_broadcast_and_tiled_paths_match_brute_force(spark):
+    from vectorlens.operators import search
+
+    queries, refs = _knn_rows(spark)
+    q = spark.createDataFrame(queries, "qid long, vec array<float>, k long, filter_key string")
+    r = spark.createDataFrame(refs, "rid long, vec array<float>, label_key string").repartition(3)
+    want = _brute_knn(queries, refs)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # many batches per task to merge
+    try:
+        wide = {(x["qid"], x["rank"], x["rid"]) for x in search.knn_search(q, r, dim=4).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    tiled = {(x["qid"], x["rank"], x["rid"]) for x in search.knn_search(q, r, dim=4, broadcast_bytes=0).collect()}
+    assert wide == want
+    assert tiled == want
