@@ -18,6 +18,7 @@ CASES = [
     (jobs.nearest_neighbours, jobs.NEAREST_NEIGHBOURS_SQL),
     (jobs.new_vs_existing_duplicates, jobs.NEW_VS_EXISTING_DUPLICATES_SQL),
     (search_jobs.similar_ticket_search, search_jobs.SIMILAR_TICKET_SEARCH_SQL),
+    (jobs.neighbour_label_agreement, jobs.NEIGHBOUR_LABEL_AGREEMENT_SQL),
 ]
 
 
