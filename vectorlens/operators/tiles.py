@@ -137,20 +137,6 @@ def cross_tiles(
     )
 
 
-def broadcast_matrix(df: DataFrame, spec: TileSpec, max_bytes: int) -> dict | None:
-    """Collect a side small enough to broadcast, or None if it is over ``max_bytes``.
-
-    The size is checked by counting first, so nothing unbounded reaches the driver.
-    """
-    n = df.count()
-    est = n * (spec.dim * 8 + 64 + 32 * len(spec.extra))
-    if est > max_bytes:
-        return None
-    cols = [spec.id_col, spec.vec_col, *spec.extra]
-    table = df.select(*cols).toArrow()
-    return {"n": n, "table": table}
-
-
 def top_k_indices(d_row: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Indices of the k smallest distances, ties by smaller id, in rank order."""
     n = d_row.shape[0]
