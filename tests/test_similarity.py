@@ -201,3 +201,24 @@ def test_knn_search_broadcast_and_tiled_paths_match_brute_force(spark):
     tiled = {(x["qid"], x["rank"], x["rid"]) for x in search.knn_search(q, r, dim=4, broadcast_bytes=0).collect()}
     assert wide == want
     assert tiled == want
+
+
+def test_neighbour_labels_from_tiles_with_many_copies(spark):
+    from vectorlens.operators import pairs as pair_ops
+
+    rng = np.random.default_rng(11)
+    base = [float(x) for x in rng.normal(size=384)]
+    # Thirty copies of one vector under alternating departments (one without), plus distinct rows.
+    rows = [(i, ["A", "B", None][i % 3], base) for i in range(1, 31)]
+    rows += [(100 + i, "C", [float(x) for x in rng.normal(size=384)]) for i in range(20)]
+    df = spark.createDataFrame(rows, "id long, label string, vec array<float>")
+    got = {(r["id"], r["rank"]): (r["neighbour_id"], r["label"], r["neighbour_label"])
+           for r in pair_ops.nearest_neighbours(df, 5, with_labels=True).collect()}
+    x = {i: np.array(v) / np.linalg.norm(v) for i, _, v in rows}
+    lab = {i: l for i, l, _ in rows}
+    want = {}
+    for i in x:
+        cand = sorted((round(1 - float(x[i] @ x[j]), 9), j) for j in x if j != i)[:5]
+        for rank, (_, j) in enumerate(cand, start=1):
+            want[(i, rank)] = (j, lab[i], lab[j])
+    assert got == want

@@ -325,46 +325,59 @@ def top_similar_pairs(df: DataFrame, k: int = 30, dim: int = 384) -> DataFrame:
     )
 
 
-def nearest_neighbours(df: DataFrame, k: int = 5, dim: int = 384) -> DataFrame:
+def nearest_neighbours(df: DataFrame, k: int = 5, dim: int = 384, with_labels: bool = False) -> DataFrame:
     """For each row, its k nearest other rows, ties by smaller neighbour id, ranked 1..k.
 
-    Returns ``id, rank, neighbour_id, distance`` with the unrounded distance.
+    Returns ``id, rank, neighbour_id, distance`` with the unrounded distance;
+    ``with_labels`` adds ``label`` and ``neighbour_label`` straight from the
+    tiles, so no join on the neighbour id (which a popular row would skew) is
+    needed to know whose neighbour is whose.
     """
     blocks = default_blocks(df)
+    cols = ["id", "vec", "label"] if with_labels else ["id", "vec"]
 
     def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
         x = tiles.unit_matrix(left, "vec", dim)
         il = left.column("id").to_numpy()
-        out_id, out_nb, out_d = [], [], []
+        ll = np.array(_labels(left), dtype=object)
+        out_id, out_nb, out_d, out_l, out_nl = [], [], [], [], []
         if diagonal:
             d = tiles.distances(x, x)
             np.fill_diagonal(d, np.inf)
-            sides = [(d, il, il)]
+            sides = [(d, il, il, ll, ll)]
         else:
             y = tiles.unit_matrix(right, "vec", dim)
             ir = right.column("id").to_numpy()
+            lr = np.array(_labels(right), dtype=object)
             d = tiles.distances(x, y)
-            sides = [(d, il, ir), (d.T, ir, il)]
-        for dm, rows, cols in sides:
-            r, c = tiles.row_top_k(dm, cols, k)
+            sides = [(d, il, ir, ll, lr), (d.T, ir, il, lr, ll)]
+        for dm, rows, cols_, rl, cl in sides:
+            r, c = tiles.row_top_k(dm, cols_, k)
             out_id.append(rows[r])
-            out_nb.append(cols[c])
+            out_nb.append(cols_[c])
             out_d.append(dm[r, c])
+            out_l.append(rl[r])
+            out_nl.append(cl[c])
         cat = lambda parts, t: np.concatenate(parts).astype(t) if parts else np.zeros(0, t)
-        return pa.table(
-            {
-                "id": pa.array(cat(out_id, np.int64), pa.int64()),
-                "neighbour_id": pa.array(cat(out_nb, np.int64), pa.int64()),
-                "distance": pa.array(cat(out_d, np.float64), pa.float64()),
-            }
-        )
-
-    cands = tiles.self_tiles(df.select("id", "vec"), TileSpec("id", "vec", dim), reducer, NEIGHBOUR_SCHEMA, blocks)
+        out = {
+            "id": pa.array(cat(out_id, np.int64), pa.int64()),
+            "neighbour_id": pa.array(cat(out_nb, np.int64), pa.int64()),
+            "distance": pa.array(cat(out_d, np.float64), pa.float64()),
+        }
+        if with_labels:
+            out["label"] = pa.array(list(cat(out_l, object)), pa.string())
+            out["neighbour_label"] = pa.array(list(cat(out_nl, object)), pa.string())
+        return pa.table(out)
+
+    schema = NEIGHBOUR_SCHEMA + (", label string, neighbour_label string" if with_labels else "")
+    spec = TileSpec("id", "vec", dim, ("label",) if with_labels else ())
+    cands = tiles.self_tiles(df.select(*cols), spec, reducer, schema, blocks)
     w = Window.partitionBy("id").orderBy("distance", "neighbour_id")
+    keep = ["label", "neighbour_label"] if with_labels else []
     return (
         cands.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance")
+        .select("id", F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance", *keep)
     )
 
 
