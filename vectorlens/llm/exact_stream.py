@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from vectorlens.llm.tables import join_groups, shared_path, stored, written
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition's store reserves megabytes on disk that small ones never fill.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -28,8 +31,9 @@ def update_state(digests: DataFrame, state_dir: str) -> DataFrame:
     One row per digest: ``digest``, ``first`` (smallest id and its file), ``size``.
     """
     spark = digests.sparkSession
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _SETTINGS}
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         # Structs order by id first; null ids sort last so that a real id stays.
         first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "file"))
@@ -46,7 +50,8 @@ def update_state(digests: DataFrame, state_dir: str) -> DataFrame:
         state = spark.read.format("statestore").load(state_dir)
         return state.select("key.digest", F.col("value.min").alias("first"), F.col("value.count").alias("size"))
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def exact_duplicates(
