@@ -17,6 +17,10 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Else every partition's store reserves megabytes on disk that small ones never fill.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Close the stores after each batch, and share one bounded cache until then.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 
 

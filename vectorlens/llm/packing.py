@@ -34,7 +34,7 @@ class WordTokens(dict):
     words are remembered.
     """
 
-    def __init__(self, path: str, size: int = 1 << 20):
+    def __init__(self, path: str, size: int = 1 << 19):
         from tokenizers import Tokenizer
 
         super().__init__()

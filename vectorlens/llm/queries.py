@@ -30,6 +30,14 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+EXACT_COPIES_SQL = r"""
+WITH rows AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept, sha256(content) AS text_sha256
+FROM rows WINDOW same AS (PARTITION BY content)
+"""
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text; the smallest doc_id of each stays."""
     found = exact_stream.exact_duplicates(_table(spark, data_dir, "documents"))

@@ -26,7 +26,7 @@ class Trie(dict):
     bounds the nodes held; beyond it the trie starts afresh.
     """
 
-    def __init__(self, pieces: dict[str, float], size: int = 1 << 19):
+    def __init__(self, pieces: dict[str, float], size: int = 1 << 20):
         super().__init__()
         self.pieces, self.size = pieces, size
         self.longest = max(map(len, pieces), default=1)
