@@ -32,14 +32,14 @@ def test_approx_neighbours_recall(spark, data_dir):
 
 
 def test_approx_pair_summary_close_to_exact(spark, data_dir):
-    got = jobs.approx_pair_summary(spark, data_dir, sample_rows=200).first()
+    got = jobs.approx_pair_summary(spark, data_dir, block_rows=256).first()
     exact = duck(data_dir).execute(similarity.PAIR_SUMMARY_SQL).fetchone()
     total = exact[0]
     assert got["total_pairs"] == total
     assert abs(got["avg_distance"] - exact[1]) <= 0.002
     assert got["very_high"] + got["high"] + got["moderate"] + got["low"] == total
     for g, e in zip([got["very_high"], got["high"], got["moderate"], got["low"]], exact[2:]):
-        assert abs(g - e) <= 0.05 * total
+        assert abs(g - e) <= 0.005 * total
 
 
 def test_approx_quantiles_within_one_percent_of_exact_rank(spark, data_dir):

@@ -81,7 +81,8 @@ def centroid_distances(
     refs = _collect_references(cents, "label", "centroid", dim)
     if refs is None:
         joined = labelled.join(cents, "label")
-        out = joined.withColumn("distance", cosine_distance(F.col("vec"), F.col("centroid"))).drop("centroid")
+        exact = cosine_distance(F.col("vec"), F.col("centroid"))
+        out = joined.withColumn("distance", F.round(exact, tiles.SNAP_DECIMALS)).drop("centroid")
         return out if keep_vec else out.drop("vec")
     keys, mat = refs
     bc = df.sparkSession.sparkContext.broadcast((keys, mat))

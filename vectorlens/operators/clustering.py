@@ -20,6 +20,7 @@ from vectorlens.functions.vectors import l2_normalize
 from vectorlens.operators import tiles
 from vectorlens.operators.centroids import BROADCAST_BYTES
 from vectorlens.operators.tiles import TileSpec
+from vectorlens.sources.tables import checkpointed
 
 PASS_SCHEMA = "cluster int, n long, vec_sum array<double>, moved long"
 
@@ -149,7 +150,8 @@ def spherical_kmeans(df: DataFrame, k: int, seed: int = 7, max_passes: int = 100
 
     Starts from Spark ML's k-means|| (cosine) and continues Lloyd passes until no
     row changes cluster, moving the centre of an emptied cluster to the row
-    farthest from its own centre so that every cluster keeps a member.
+    farthest from its own centre so that every cluster keeps a member.  Still
+    moving after ``max_passes`` is an error, never a partial answer.
     """
     from pyspark.ml.clustering import KMeans
 
@@ -172,8 +174,8 @@ def spherical_kmeans(df: DataFrame, k: int, seed: int = 7, max_passes: int = 100
         prev, cur = cur, nxt
         sums, counts, moved = lloyd_pass(df, prev, cur, dim, unit_members=True)
         if moved == 0 and np.all(counts > 0):
-            break
-    return cur
+            return cur
+    raise RuntimeError(f"no fixed point with {k} occupied clusters after {max_passes} passes")
 
 
 def _farthest_rows(df: DataFrame, centres: np.ndarray, count: int, dim: int) -> np.ndarray:
@@ -317,7 +319,7 @@ def duplicate_links(df: DataFrame, duplicate: float, dim: int = 384) -> DataFram
     return tiles.self_tiles(df.select("id", "vec"), TileSpec("id", "vec", dim), reducer, "id long, root long", blocks)
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node id of each node's component, for an undirected edge list (a, b).
 
     Min-label propagation with pointer jumping.  Every node starts at the
@@ -328,15 +330,12 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     keeps the previous label next to the new one, so convergence is read from
     the round's checkpoint without joining it back.  Checkpoints go to the
     cluster's shared folder, so lineage stays one round long and a lost executor
-    recomputes one round, not all of them.
+    recomputes one round, not all of them.  It runs until no label changes.
     """
     e = edges.select(F.col("a"), F.col("b")).union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    e = e.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = (
-        e.groupBy(F.col("a").alias("node"))
-        .agg(F.min("b").alias("m"))
-        .select("node", F.least("node", "m").alias("lab"))
-        .checkpoint()
+    e = checkpointed(e.where(F.col("a") != F.col("b")).distinct())
+    labels = checkpointed(
+        e.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("lab"))
     )
     # A node's label is always a member of its component, and the component's
     # smallest id keeps its own id as label; so once every edge joins equal
@@ -345,19 +344,18 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     lb = labels.select(F.col("node").alias("b"), F.col("lab").alias("lb"))
     if e.join(la, "a").join(lb, "b").where(F.col("la") != F.col("lb")).limit(1).count() == 0:
         return labels
-    for _ in range(max_iter):
+    while True:
         nb = e.join(labels.select(F.col("node").alias("b"), F.col("lab").alias("nlab")), "b")
         m = nb.groupBy(F.col("a").alias("node")).agg(F.min("nlab").alias("m"))
         step = labels.join(m, "node", "left").select(
             "node", F.col("lab").alias("old"), F.least("lab", F.coalesce("m", "lab")).alias("lab")
         )
         parent = step.select(F.col("node").alias("p"), F.col("lab").alias("plab"))
-        jumped = (
-            step.join(parent, F.col("lab") == F.col("p"), "left")
-            .select("node", "old", F.least(F.col("lab"), F.coalesce("plab", "lab")).alias("lab"))
-            .checkpoint()
+        jumped = checkpointed(
+            step.join(parent, F.col("lab") == F.col("p"), "left").select(
+                "node", "old", F.least(F.col("lab"), F.coalesce("plab", "lab")).alias("lab")
+            )
         )
         labels = jumped.select("node", "lab")
         if jumped.where(F.col("lab") != F.col("old")).limit(1).count() == 0:
-            break
-    return labels
+            return labels

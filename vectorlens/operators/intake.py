@@ -37,8 +37,10 @@ def validate_events(events: DataFrame, tickets: DataFrame) -> DataFrame:
     given = events.where(F.col("ticket_id").isNotNull())
     shared = given.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("ticket_id")
     existing = tickets.select("ticket_id").join(given.select("ticket_id").distinct(), "ticket_id", "left_semi")
-    colliding = shared.unionByName(existing).distinct().withColumn("_collides", F.lit(True))
-    j = events.join(colliding, "ticket_id", "left")
+    colliding = shared.unionByName(existing).distinct().select("ticket_id", F.lit(0).alias("_spread"), F.lit(True).alias("_collides"))
+    # Most events have no ticket_id: they match nothing and are dealt out by their own id.
+    spread = F.when(F.col("ticket_id").isNull(), F.xxhash64("intake_id")).otherwise(0)
+    j = events.withColumn("_spread", spread).join(colliding, ["ticket_id", "_spread"], "left").drop("_spread")
     too_long = (
         (F.length("description") > MAX_DESCRIPTION)
         | (F.length("department") > MAX_DEPARTMENT)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vectorlens.operators import anomaly, centroids
 from vectorlens.plans import common
-from vectorlens.sources.tables import INTAKE_SCHEMA, SEARCH_REQUESTS_SCHEMA, TICKETS_SCHEMA, job_dir
+from vectorlens.sources.tables import INTAKE_SCHEMA, SEARCH_REQUESTS_SCHEMA, TICKETS_SCHEMA, job_dir, table_path
 from vectorlens.streaming import jobs
 from vectorlens.streaming.runner import read_batches, run_available, stream_table
 
@@ -20,7 +20,7 @@ CUTOFF = "2026-12-01 00:00:00"
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    return stream_table(spark, data_dir, schema, f"{name}.parquet", max_files)
+    return stream_table(spark, table_path(data_dir, name), schema, max_files)
 
 
 def intake_volume_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
@@ -51,21 +51,24 @@ def anomaly_alert_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Alerts for tickets opened since the cutoff that lie beyond their department's threshold.
 
     The reference centroids and thresholds come from tickets opened before the
-    cutoff; they are computed once, written, and kept fixed for the stream.
+    cutoff; they are computed once, written, and kept fixed for the stream, also
+    when it is started again with the same ``out_dir``.
     """
     out = out_dir or job_dir(spark, "anomaly_alert_stream")
-    _reference(spark, data_dir, cutoff).write.mode("overwrite").parquet(f"{out}/reference")
+    _reference(spark, data_dir, cutoff).write.mode("ignore").parquet(f"{out}/reference")
     reference = spark.read.parquet(f"{out}/reference")
     stream = _stream(spark, data_dir, "tickets", TICKETS_SCHEMA).where(F.col("opened_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     run_available(jobs.start_anomaly_alerts(stream, reference, out))
-    return spark.read.parquet(f"{out}/alerts")
+    return spark.read.schema(jobs.ALERT_SCHEMA).parquet(f"{out}/alerts")
 
 
-def similar_burst_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def similar_burst_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Pairs of very similar same-department tickets opened within ten minutes of each other."""
     out = out_dir or job_dir(spark, "similar_burst_alerts")
-    run_available(jobs.start_similar_bursts(_stream(spark, data_dir, "tickets", TICKETS_SCHEMA), out))
-    return spark.read.parquet(f"{out}/alerts")
+    run_available(jobs.start_similar_bursts(_stream(spark, data_dir, "tickets", TICKETS_SCHEMA, max_files), out))
+    return read_batches(spark, f"{out}/alerts", jobs.BURST_SCHEMA).drop("batch_id")
 
 
 SIMILAR_BURST_ALERTS_SQL = (

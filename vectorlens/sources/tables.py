@@ -113,8 +113,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from the session: the context's checkpoint folder, else
-    ``spark.checkpoint.dir``, else a folder under the SQL warehouse (which the
-    cluster already shares).  A job never invents a machine-local folder.
+    ``spark.checkpoint.dir``.  Without either this is an error, since any other
+    folder might exist on one machine only.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
@@ -122,14 +122,17 @@ def shared_dir(spark: SparkSession) -> str:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        wh = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not wh:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        d = wh.rstrip("/") + "/_vectorlens_checkpoints"
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(d)
     return sc.getCheckpointDir() or d
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, which must be configured."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark)

@@ -40,15 +40,15 @@ def start_intake_volume(events: DataFrame, out: str, late_after: str = "2 hours"
     the latest count per window wins when reading.
     """
     on_time = events.where(F.col("received_at") <= F.col("opened_at") + F.expr(f"INTERVAL {late_after}"))
-    # Watermarks need a time-zone-aware timestamp; the wall-clock value is kept.
-    timed = on_time.withColumn("_t", F.col("opened_at").cast("timestamp"))
+    # Watermarks need an instant.  Reading the wall clock as UTC keeps its hours
+    # whole and in order whatever the session's time zone.
+    timed = on_time.withColumn("_t", F.concat(F.col("opened_at").cast("string"), F.lit("+00:00")).cast("timestamp"))
     deduped = timed.withWatermark("_t", late_after).dropDuplicatesWithinWatermark(["intake_id"])
     counts = deduped.groupBy(F.window("_t", "1 hour").alias("w"), department_key(F.col("department")).alias("department")).agg(
         F.count(F.lit(1)).alias("tickets")
     )
-    rows = counts.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"), "department", F.col("tickets").cast("long")
-    )
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, unix_seconds(w.start) div 3600, 0, 0)")
+    rows = counts.select(start.alias("window_start"), "department", F.col("tickets").cast("long"))
     w = rows.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(
         batch_writer(f"{out}/counts")
     )
@@ -71,6 +71,16 @@ def read_intake_volume(spark, out: str) -> DataFrame:
 # -- anomaly alerts --------------------------------------------------------------------------
 
 
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("ticket_id", T.LongType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("distance", T.DoubleType()),
+        T.StructField("anomaly_threshold", T.DoubleType()),
+    ]
+)
+
+
 def start_anomaly_alerts(tickets: DataFrame, reference: DataFrame, out: str, once: bool = True) -> StreamingQuery:
     """Alert on streamed tickets farther from their department centroid than its threshold.
 
@@ -90,52 +100,68 @@ def start_anomaly_alerts(tickets: DataFrame, reference: DataFrame, out: str, onc
 # -- bursts of similar tickets -----------------------------------------------------------------------------
 
 
+BURST_SCHEMA = T.StructType(
+    [
+        T.StructField("id1", T.LongType()),
+        T.StructField("id2", T.LongType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("opened_1", T.TimestampNTZType()),
+        T.StructField("opened_2", T.TimestampNTZType()),
+        T.StructField("distance", T.DoubleType()),
+    ]
+)
+
+
 def start_similar_bursts(
-    tickets: DataFrame,
-    out: str,
-    window_minutes: int = 10,
-    threshold: float = 0.15,
-    lateness: str = "3 days",
-    once: bool = True,
+    tickets: DataFrame, out: str, window_minutes: int = 10, threshold: float = 0.15, once: bool = True
 ) -> StreamingQuery:
     """Pairs of very similar same-department tickets opened within ``window_minutes``.
 
-    A stream-stream self join on department with an event-time range condition;
-    watermarks on both sides (``lateness`` allows tickets registered late)
-    bound the join state.  The file sink's commit log emits each alert once.
+    Usable tickets are kept under ``out/seen`` by the day they were opened.  Each
+    micro-batch is compared with itself and with what earlier batches stored for the
+    days around its own, so a ticket registered months late still meets its
+    neighbours, and no state grows in memory.  A replayed batch sees the same
+    history and replaces its own output, so every alert is written once.
     """
-    usable = tickets.where(F.col("department").isNotNull() & is_usable("embedding")).select(
-        "ticket_id", "department", "opened_at", "embedding"
+    seen_schema = T.StructType(
+        [
+            T.StructField("ticket_id", T.LongType()),
+            T.StructField("department", T.StringType()),
+            T.StructField("opened_at", T.TimestampNTZType()),
+            T.StructField("embedding", T.ArrayType(T.FloatType())),
+            T.StructField("day", T.DateType()),
+        ]
     )
-    # The join key adds a time bucket as wide as the window, and each left row
-    # also visits its two neighbouring buckets, so a pair within the window
-    # meets exactly once while a busy department is spread over many keys.
-    width = window_minutes * 60
-    bucket = lambda c: F.floor(F.unix_timestamp(c) / F.lit(width)).cast("long")
-    a = usable.select(
-        F.col("ticket_id").alias("id1"), F.col("department").alias("d1"), F.col("opened_at").alias("opened_1"),
-        F.col("opened_at").cast("timestamp").alias("t1"), F.col("embedding").alias("v1"),
-    ).withWatermark("t1", lateness)
-    a = a.withColumn("k1", F.explode(F.array(*[bucket(F.col("t1")) + F.lit(o) for o in (-1, 0, 1)])))
-    b = usable.select(
-        F.col("ticket_id").alias("id2"), F.col("department").alias("d2"), F.col("opened_at").alias("opened_2"),
-        F.col("opened_at").cast("timestamp").alias("t2"), F.col("embedding").alias("v2"),
-    ).withWatermark("t2", lateness)
-    b = b.withColumn("k2", bucket(F.col("t2")))
-    span = F.expr(f"INTERVAL {window_minutes} MINUTES")
-    cond = (
-        (F.col("d1") == F.col("d2"))
-        & (F.col("k1") == F.col("k2"))
-        & (F.col("id1") < F.col("id2"))
-        & (F.col("t2") >= F.col("t1") - span)
-        & (F.col("t2") <= F.col("t1") + span)
-    )
-    pairs = a.join(b, cond).withColumn("_d", cosine_distance(F.col("v1"), F.col("v2"))).where(F.col("_d") < threshold)
-    out_rows = pairs.select(
-        "id1", "id2", F.col("d1").alias("department"), "opened_1", "opened_2", F.round("_d", 4).alias("distance")
-    )
-    w = out_rows.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
-    return _trigger(w, once).start(f"{out}/alerts")
+    # Minutes of the wall clock, free of the session's time zone.
+    minutes = F.datediff("day", F.lit("1970-01-01").cast("date")) * 1440 + F.hour("opened_at") * 60 + F.minute("opened_at")
+    bucket = F.floor(minutes / window_minutes)
+
+    def side(rows: DataFrame, n: int) -> DataFrame:
+        return rows.select(
+            F.col("ticket_id").alias(f"id{n}"), "department", F.col("opened_at").alias(f"opened_{n}"), F.col("embedding").alias(f"v{n}"), "bucket", f"new{n}"
+        )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.where(F.col("department").isNotNull() & is_usable("embedding"))
+        fresh = fresh.withColumn("day", F.to_date("opened_at")).select(*seen_schema.names)
+        path = f"{out}/seen/batch_id={batch_id}"
+        fresh.write.mode("overwrite").partitionBy("day").parquet(path)
+        days = fresh.select(F.explode(F.array(*(F.date_add("day", n) for n in (-1, 0, 1)))).alias("day")).distinct()
+        known = read_batches(spark, f"{out}/seen", seen_schema).where(F.col("batch_id") <= batch_id)
+        known = known.join(F.broadcast(days), "day", "left_semi")  # as many rows as there are days
+        known = known.withColumn("bucket", bucket).withColumn("new", F.col("batch_id") == batch_id)
+        a = side(known.withColumnRenamed("new", "new1"), 1).withColumn("bucket", F.explode(F.array(*(F.col("bucket") + n for n in (-1, 0, 1)))))
+        b = side(known.withColumnRenamed("new", "new2"), 2)
+        span = F.expr(f"INTERVAL {window_minutes} MINUTES")
+        near = F.col("opened_2").between(F.col("opened_1") - span, F.col("opened_1") + span)
+        pairs = a.join(b, ["department", "bucket"]).where((F.col("id1") < F.col("id2")) & (F.col("new1") | F.col("new2")) & near)
+        pairs = pairs.withColumn("distance", cosine_distance(F.col("v1"), F.col("v2"))).where(F.col("distance") < threshold)
+        alerts = pairs.withColumn("distance", F.round("distance", 4)).select(*BURST_SCHEMA.names)
+        batch_writer(f"{out}/alerts")(alerts, batch_id)
+
+    w = tickets.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(handle)
+    return _trigger(w, once).start()
 
 
 # -- search requests ---------------------------------------------------------------------------------------

@@ -20,15 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` (those matching ``file_glob`` if given)."""
+    """A file stream over the Parquet table at ``path``, whether one file or a folder of parts.
+
+    Spark streams a single file only through a pattern, so the last letter is
+    written as one; both kinds of table match it.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_available(query: StreamingQuery) -> None:
