@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vectorlens.plans import anomaly
 from vectorlens.plans import audit as jobs
 from tests.conftest import assert_matches_sql
 
@@ -183,3 +184,10 @@ def test_over_budget_reference_tables_use_joins_with_same_results(spark, data_di
     assert centroids._collect_references(c, "label", "centroid", 384) is None
     assert rows(centroids.centroid_distances(v, c), ["label", "distance"]) == own
     assert rows(centroids.nearest_reference(v, c), ["closest", "closest_distance"]) == near
+
+
+@pytest.mark.parametrize("job", [anomaly.label_distance_stats, jobs.classification_accuracy, jobs.cluster_summary])
+def test_plans_do_not_read_texts_they_do_not_use(spark, data_dir, job, capsys):
+    job(spark, data_dir).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert scans and not any("description" in line for line in scans)

@@ -147,21 +147,25 @@ def nearest_reference(
     out_key: str = "closest",
     out_distance: str = "closest_distance",
     dim: int = 384,
+    keep_vec: bool = True,
 ) -> DataFrame:
     """Add the reference row closest to each row's ``vec`` and its unrounded distance.
 
+    Without ``keep_vec`` the vectors do not travel back from the Python workers.
+
     Ties go to the smaller key.  A checked-size reference table is broadcast and
     searched with one matrix product per Arrow batch (no shuffle of ``df``); a
     larger one goes through the exact tile join with k = 1.
     """
     refs = _collect_references(centroids, key, vec, dim)
     if refs is None:
-        return _nearest_reference_tiled(df, centroids, key, vec, out_key, out_distance, dim)
+        found = _nearest_reference_tiled(df, centroids, key, vec, out_key, out_distance, dim)
+        return found if keep_vec else found.drop("vec")
     spark = df.sparkSession
     keys, mat = refs
     bc = spark.sparkContext.broadcast((keys, mat))
     schema = T.StructType(
-        df.schema.fields
+        [f for f in df.schema.fields if keep_vec or f.name != "vec"]
         + [T.StructField(out_key, T.StringType(), True), T.StructField(out_distance, T.DoubleType(), True)]
     )
 
@@ -176,10 +180,15 @@ def nearest_reference(
                 best_d = pa.nulls(t.num_rows, pa.float64())
             else:
                 x = tiles.unit_matrix(t, "vec", dim)
-                d = tiles.distances(x, m)
-                idx = np.argmin(d, axis=1)
+                idx, best = np.empty(len(x), np.int64), np.empty(len(x))
+                for at in range(0, len(x), 1024):  # a bounded matrix however long the batch
+                    d = tiles.distances(x[at : at + 1024], m)
+                    idx[at : at + 1024] = np.argmin(d, axis=1)
+                    best[at : at + 1024] = d.min(axis=1)
                 best_k = pa.array([ks[i] for i in idx], pa.string())
-                best_d = pa.array(d[np.arange(len(idx)), idx], pa.float64())
+                best_d = pa.array(best, pa.float64())
+            if not keep_vec:
+                t = t.drop_columns(["vec"])
             t = t.append_column(out_key, best_k).append_column(out_distance, best_d)
             yield from t.to_batches()
 

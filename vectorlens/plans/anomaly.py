@@ -10,8 +10,8 @@ from vectorlens.plans import common
 from vectorlens.sources.tables import job_dir
 
 
-def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = common.vectors(common.tickets(spark, data_dir))
+def _distances(spark: SparkSession, data_dir: str, payload=common.PAYLOAD) -> DataFrame:
+    v = common.vectors(common.tickets(spark, data_dir), payload=payload)
     return centroids.centroid_distances(v)
 
 
@@ -51,7 +51,7 @@ def _stats_out(stats: DataFrame) -> DataFrame:
 
 def label_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: usable tickets, mean and deviation of distance, threshold."""
-    return _stats_out(anomaly.label_distance_stats(_distances(spark, data_dir)))
+    return _stats_out(anomaly.label_distance_stats(_distances(spark, data_dir, payload=())))
 
 
 LABEL_DISTANCE_STATS_SQL = (
@@ -114,7 +114,7 @@ SELECT * FROM graded ORDER BY distance DESC, ticket_id LIMIT 20"""
 
 def anomaly_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Above-mean tickets per anomaly level, without a top-k cut."""
-    return anomaly.anomaly_level_counts(_distances(spark, data_dir))
+    return anomaly.anomaly_level_counts(_distances(spark, data_dir, payload=()))
 
 
 ANOMALY_LEVEL_COUNTS_SQL = SQL_GRADED + """
@@ -186,7 +186,7 @@ WHERE round(o.dist, 4) > st.thr"""
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of own-centroid distance per department."""
-    q = anomaly.approx_distance_quantiles(_distances(spark, data_dir))
+    q = anomaly.approx_distance_quantiles(_distances(spark, data_dir, payload=()))
     return q.select(
         F.col("label").alias("department"),
         F.col("tickets").cast("long"),

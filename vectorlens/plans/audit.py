@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vectorlens.functions.vectors import DEFAULT_DIM
 from vectorlens.operators import anomaly, centroids, clustering
 from vectorlens.plans import common
-from vectorlens.sources.tables import job_dir
+from vectorlens.sources.tables import checkpointed, job_dir
 
 CUTOFF = "2026-12-01 00:00:00"
 
@@ -49,11 +49,11 @@ FROM centroids a JOIN centroids b ON a.department <= b.department"""
 )
 
 
-def _nearest(spark: SparkSession, data_dir: str, require_label: bool) -> DataFrame:
+def _nearest(spark: SparkSession, data_dir: str, require_label: bool, payload=common.PAYLOAD) -> DataFrame:
     t = common.tickets(spark, data_dir)
     seeds = _centroids(common.vectors(t))
-    rows = common.vectors(t, require_label=require_label)
-    return centroids.nearest_reference(rows, seeds)
+    rows = common.vectors(t, require_label=require_label, payload=payload)
+    return centroids.nearest_reference(rows, seeds, keep_vec=False)
 
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +86,8 @@ SELECT ticket_id, department, cdep AS closest_centroid, round(dist, 4) AS distan
 )
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centroids.classify_rows(_nearest(spark, data_dir, require_label=True))
+def _classified(spark: SparkSession, data_dir: str, payload=common.PAYLOAD) -> DataFrame:
+    return centroids.classify_rows(_nearest(spark, data_dir, require_label=True, payload=payload))
 
 
 def _classified_out(c: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ FROM classified"""
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-centroid accuracy per department."""
-    return centroids.classification_accuracy(_classified(spark, data_dir))
+    return centroids.classification_accuracy(_classified(spark, data_dir, payload=()))
 
 
 CLASSIFICATION_ACCURACY_SQL = SQL_CLASSIFIED + """
@@ -163,7 +163,8 @@ ORDER BY dist DESC, ticket_id LIMIT 5"""
 
 def _overview(v: DataFrame, cents: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
     d = centroids.centroid_distances(v, cents, keep_vec=True)
-    n = centroids.nearest_reference(d, cents).withColumn("own_d", F.round("distance", 4))
+    n = centroids.nearest_reference(d, cents, keep_vec=False).withColumn("own_d", F.round("distance", 4))
+    n = checkpointed(n.select("label", "closest", "own_d"))  # every row is scored once, for the mean and the counts
     mu = n.agg(F.avg("own_d").alias("mu"))
     j = n.crossJoin(F.broadcast(mu))
     agg = j.agg(
@@ -189,7 +190,7 @@ def _overview(v: DataFrame, cents: DataFrame, dim: int = DEFAULT_DIM) -> DataFra
 
 def corpus_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row: usable rows, departments, dimension, above-mean and misclassified counts."""
-    v = _labelled(spark, data_dir)
+    v = common.vectors(common.tickets(spark, data_dir), payload=())
     return _overview(v, _centroids(v))
 
 
@@ -217,8 +218,8 @@ FROM t"""
 def _seeded(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     t = common.tickets(spark, data_dir)
     seeds = _centroids(common.vectors(t))
-    rows = common.vectors(t, require_label=False)
-    return centroids.nearest_reference(rows, seeds), seeds
+    rows = common.vectors(t, require_label=False, payload=())
+    return centroids.nearest_reference(rows, seeds, keep_vec=False), seeds
 
 
 def seeded_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
