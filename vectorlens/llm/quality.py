@@ -140,11 +140,13 @@ def train(
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
     kind = docs.schema[id_col].dataType.simpleString()
-    table = rows.select("id", "good", "text").mapInArrow(run, f"id {kind}, good boolean, features array<int>").toArrow().sort_by("id")
-    lists = table.column("features").combine_chunks()
-    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    table = rows.select("id", "good", "text").mapInArrow(run, f"id {kind}, good boolean, features array<int>").toArrow()
+    order = np.argsort(table.column("id").to_numpy(), kind="stable")  # the same fit however the rows arrive
+    good = table.column("good").to_numpy().astype(bool)[order]
+    lists = pa.concat_arrays(table.column("features").chunks or [pa.array([], pa.list_(pa.int32()))])
+    del table
     bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-    return fit([values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], table.column("good").to_numpy().astype(bool))
+    return fit([values[bounds[i] : bounds[i + 1]] for i in order], good)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text", keep: list[str] | None = None, into: str = "score") -> DataFrame:
