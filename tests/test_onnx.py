@@ -47,17 +47,27 @@ def _value_info(name: str, elem_type: int, dims: list) -> bytes:
     return _str(1, name) + _bytes(2, _bytes(1, tensor_type))
 
 
-def gather_model(table: np.ndarray) -> bytes:
-    """ONNX model: output[b, l, :] = table[input_ids[b, l], :]."""
+def gather_model(table: np.ndarray, pooled: bool = False) -> bytes:
+    """ONNX model: output[b, l, :] = table[input_ids[b, l], :].
+
+    The pooled one returns the mean over all positions, takes 32-bit ids and only
+    batches of one text.
+    """
     v, d = table.shape
     init = b"".join(_int(1, x) for x in (v, d)) + _int(2, 1) + _str(8, "table") + _bytes(9, table.astype("<f4").tobytes())
     node = _str(1, "table") + _str(1, "input_ids") + _str(2, "states") + _str(3, "lookup") + _str(4, "Gather")
+    nodes, out = _bytes(1, node), _value_info("states", 1, ["batch", "seq", d])
+    if pooled:
+        axes = _str(1, "axes") + _int(8, 1) + _int(20, 7)
+        keep = _str(1, "keepdims") + _int(3, 0) + _int(20, 2)
+        mean = _str(1, "states") + _str(2, "output_vector") + _str(3, "mean") + _str(4, "ReduceMean") + _bytes(5, axes) + _bytes(5, keep)
+        nodes, out = nodes + _bytes(1, mean), _value_info("output_vector", 1, [1, d])
     graph = (
-        _bytes(1, node)
+        nodes
         + _str(2, "lookup_graph")
         + _bytes(5, init)
-        + _bytes(11, _value_info("input_ids", 7, ["batch", "seq"]))
-        + _bytes(12, _value_info("states", 1, ["batch", "seq", d]))
+        + _bytes(11, _value_info("input_ids", 6 if pooled else 7, [1 if pooled else "batch", "seq"]))
+        + _bytes(12, out)
     )
     opset = _str(1, "") + _int(2, 17)
     return _int(1, 8) + _bytes(7, graph) + _bytes(8, opset)
@@ -103,3 +113,18 @@ def test_onnx_embedder_pools_real_tokens(spark, scratch_dir):
     exp /= np.linalg.norm(exp)
     assert np.allclose(got[1], exp, atol=1e-6)
     assert got[2] is None
+
+
+def test_onnx_embedder_takes_the_vector_of_a_model_that_pools(spark, scratch_dir):
+    table = np.random.default_rng(3).standard_normal((9, 6)).astype(np.float32)
+    model, tok = f"{scratch_dir}/pooled.onnx", f"{scratch_dir}/tokenizer.json"
+    with open(model, "wb") as f:
+        f.write(gather_model(table, pooled=True))
+    _tokenizer_file(tok)
+    # Made-up ticket text for the test.
+    df = spark.createDataFrame([(1, "coolant pump failed"), (2, None), (3, "pump")], "id long, text string").coalesce(1)
+    got = {r["id"]: r["embedding"] for r in emb.embed_text(df, "text", emb.OnnxEmbedder(model, tok, max_length=8, dim=6)).collect()}
+    for row, ids in ((1, [2, 8, 4, 5, 3, 0, 0, 0]), (3, [2, 4, 3, 0, 0, 0, 0, 0])):
+        exp = table[ids].astype(np.float64).mean(axis=0)
+        assert np.allclose(got[row], exp / np.linalg.norm(exp), atol=1e-5)
+    assert got[2] is None

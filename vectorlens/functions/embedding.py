@@ -8,8 +8,8 @@ Two embedders are offered:
   hashing).  It measures word overlap, not meaning, and reads the whole text.
 * :class:`OnnxEmbedder` runs a user-supplied sentence encoder (ONNX file plus a
   ``tokenizers`` JSON file on a path every executor can read).  Each Python
-  worker loads the model once and embeds whole Arrow batches: tokenize, encode,
-  mean-pool over the attention mask, normalize.
+  worker loads the model once and embeds texts in small slices: tokenize, encode,
+  mean-pool over the attention mask unless the model pools by itself, normalize.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vectorlens.functions.vectors import DEFAULT_DIM
+from vectorlens.functions.vectors import DEFAULT_DIM, to_vector
 
 # Token ids of the BERT-style vocabulary the encoder inputs follow:
 # padding, unknown word, start of text, end of text.
@@ -29,6 +29,8 @@ PAD_ID, UNK_ID, CLS_ID, SEP_ID = 0, 100, 101, 102
 # Size of that vocabulary and the first id used for ordinary words.
 VOCAB_SIZE, FIRST_WORD_ID = 30522, 1000
 MAX_LENGTH = 128
+# Texts encoded at once; the token states of more would fill a worker's memory.
+ENCODE_ROWS = 64
 
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -194,13 +196,14 @@ class OnnxEncoder:
     """Runs an ONNX encoder whose inputs are input_ids, attention_mask, token_type_ids.
 
     The model file must be readable by every executor; each Python worker opens
-    one inference session and reuses it for all batches.
+    one inference session and reuses it for all batches.  Input types (32-bit or
+    64-bit integers) and a fixed batch size are read from the model itself.
     """
 
     _sessions: dict = {}
 
-    def __init__(self, model_path: str, output: int = 0, int32_inputs: bool = False):
-        self.model_path, self.output, self.int32_inputs = model_path, output, int32_inputs
+    def __init__(self, model_path: str, output: int = 0):
+        self.model_path, self.output = model_path, output
 
     def session(self):
         if self.model_path not in OnnxEncoder._sessions:
@@ -210,12 +213,23 @@ class OnnxEncoder:
         return OnnxEncoder._sessions[self.model_path]
 
     def run(self, ids: np.ndarray, mask: np.ndarray, types: np.ndarray) -> np.ndarray:
+        """States (rows, positions, dim), or (rows, dim) from a model that pools by itself."""
         s = self.session()
-        dt = np.int32 if self.int32_inputs else np.int64
-        feeds = {"input_ids": ids.astype(dt), "attention_mask": mask.astype(dt), "token_type_ids": types.astype(dt)}
-        names = {i.name for i in s.get_inputs()}
-        out = s.run(None, {k: v for k, v in feeds.items() if k in names})[self.output]
-        return np.asarray(out, dtype=np.float32)
+        given = {"input_ids": ids, "attention_mask": mask, "token_type_ids": types}
+        inputs = [i for i in s.get_inputs() if i.name in given]
+        fixed = inputs[0].shape[0]
+        step = fixed if isinstance(fixed, int) else ENCODE_ROWS
+        out = []
+        for at in range(0, len(ids), step):
+            feeds = {}
+            for i in inputs:
+                part = given[i.name][at : at + step]
+                if isinstance(fixed, int):  # fill the last batch up with padding rows
+                    part = np.pad(part, ((0, fixed - len(part)), (0, 0)))
+                feeds[i.name] = part.astype(np.int32 if "int32" in i.type else np.int64)
+            found = s.run(None, feeds)[self.output]
+            out.append(np.asarray(found, dtype=np.float32)[: len(ids) - at])
+        return np.concatenate(out)
 
 
 def _int_matrix(col: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -225,7 +239,7 @@ def _int_matrix(col: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.reshape(n, -1) if n else np.zeros((0, MAX_LENGTH), dtype=np.int64)
 
 
-def encode_tokens(df: DataFrame, encoder=None, batch_rows: int = 64) -> DataFrame:
+def encode_tokens(df: DataFrame, encoder=None, batch_rows: int = ENCODE_ROWS) -> DataFrame:
     """Add ``token_embeddings``: the encoder's state for each token position."""
     enc = encoder or LookupEncoder()
     schema = T.StructType(df.schema.fields + [T.StructField("token_embeddings", T.ArrayType(T.ArrayType(T.FloatType())))])
@@ -249,11 +263,13 @@ def mean_pool_array(states: np.ndarray, mask: np.ndarray, normalize: bool = True
     m = mask.astype(np.float64)
     summed = np.einsum("bpd,bp->bd", states.astype(np.float64), m)
     pooled = summed / np.maximum(m.sum(axis=1), 1e-9)[:, None]
-    if normalize:
-        n = np.linalg.norm(pooled, axis=1)
-        n[n == 0] = 1.0
-        pooled = pooled / n[:, None]
-    return pooled
+    return _unit(pooled) if normalize else pooled
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    n = np.linalg.norm(rows.astype(np.float64), axis=1)
+    n[n == 0] = 1.0
+    return rows / n[:, None]
 
 
 def mean_pool(df: DataFrame, states: str = "token_embeddings", mask: str = "attention_mask", out: str = "embedding", normalize: bool = True) -> DataFrame:
@@ -281,7 +297,11 @@ def mean_pool(df: DataFrame, states: str = "token_embeddings", mask: str = "atte
 
 
 class OnnxEmbedder:
-    """Sentence embedder: tokenizer file + ONNX encoder, mean-pooled and normalized."""
+    """Sentence embedder: tokenizer file + ONNX encoder, one unit vector per text.
+
+    Takes models that return a state per token (mean-pooled here) and models that
+    return one pooled vector per text.
+    """
 
     def __init__(self, model_path: str, tokenizer_path: str, max_length: int = MAX_LENGTH, dim: int = DEFAULT_DIM, output: int = 0):
         self.encoder = OnnxEncoder(model_path, output)
@@ -294,18 +314,24 @@ class OnnxEmbedder:
         def embed(texts: pd.Series) -> pd.Series:
             out = [None] * len(texts)
             present = [i for i, t in enumerate(texts) if t is not None]
-            if present:
-                ids, mask, types = encode_texts([texts.iloc[i] for i in present], path, ml)
-                pooled = mean_pool_array(enc.run(ids, mask, types), mask).astype(np.float32)
-                for j, i in enumerate(present):
-                    out[i] = pooled[j]
-            return pd.Series(out)
+            for at in range(0, len(present), ENCODE_ROWS):
+                part = present[at : at + ENCODE_ROWS]
+                ids, mask, types = encode_texts([texts.iloc[i] for i in part], path, ml)
+                states = enc.run(ids, mask, types)
+                pooled = _unit(states) if states.ndim == 2 else mean_pool_array(states, mask)
+                for i, vec in zip(part, pooled.astype(np.float32)):
+                    out[i] = vec
+            return pd.Series(out, dtype=object)
 
         t = F.col(text) if isinstance(text, str) else text
         return embed(t)
 
 
-def embed_text(df: DataFrame, text: str, embedder=None, out: str = "embedding") -> DataFrame:
-    """Add (or replace) ``out`` with the embedder's vector of ``text``."""
+def embed_text(df: DataFrame, text: str, embedder=None, out: str = "embedding", dim: int | None = None) -> DataFrame:
+    """Add (or replace) ``out`` with the embedder's vector of ``text``.
+
+    A vector that is not ``dim`` finite values (default: the embedder's own length)
+    fails the job, so a table never gets vectors of another length.
+    """
     e = embedder or HashingEmbedder()
-    return df.withColumn(out, e.column(text))
+    return df.withColumn(out, e.column(text)).withColumn(out, to_vector(out, dim or e.dim))

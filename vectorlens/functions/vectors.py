@@ -7,7 +7,7 @@ computed in double precision whatever the storage type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Length of the vectors produced by the text model the tickets were embedded with.
@@ -64,14 +64,14 @@ def is_usable(vec, dim: int = DEFAULT_DIM) -> Column:
 
 
 def to_vector(col, dim: int = DEFAULT_DIM, element: str = "float") -> Column:
-    """Coerce to ``array<element>`` of exactly ``dim`` values; a wrong length fails the query.
+    """Coerce to ``array<element>`` of exactly ``dim`` finite values; anything else fails the query.
 
     NULL stays NULL (a row not embedded yet).
     """
     v = _col(col).cast(f"array<{element}>")
-    return F.when(v.isNull() | (F.size(v) == dim), v).otherwise(
-        F.raise_error(F.concat(F.lit(f"expected {dim} values, got "), F.size(v).cast("string"))).cast(f"array<{element}>")
-    )
+    found = F.concat(F.lit(f"expected {dim} finite values, got "), F.size(F.filter(v, _finite)).cast("string"))
+    sound = (F.size(v) == dim) & F.forall(v, _finite)
+    return F.when(v.isNull() | sound, v).otherwise(F.raise_error(found).cast(f"array<{element}>"))
 
 
 def as_double(vec) -> Column:
@@ -95,6 +95,15 @@ def cosine_distance(a, b) -> Column:
     return F.lit(1.0) - F.try_divide(dot(a, b), norm(a) * norm(b))
 
 
+def register_sql_functions(spark: SparkSession) -> None:
+    """Let SQL text of this session call ``cosine_distance(a, b)`` on two vector columns."""
+    product = "aggregate(zip_with({0}, {1}, (x, y) -> x * y), 0D, (total, v) -> total + v)"
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION cosine_distance(a ARRAY<DOUBLE>, b ARRAY<DOUBLE>) RETURNS DOUBLE
+        RETURN 1 - try_divide({product.format("a", "b")}, sqrt({product.format("a", "a")}) * sqrt({product.format("b", "b")}))
+    """)
+
+
 def l2_normalize(df: DataFrame, vec: str, out: str | None = None, out_type: str = "float") -> DataFrame:
     """Scale ``vec`` to unit length in column ``out`` (default: in place).
 

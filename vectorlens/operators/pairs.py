@@ -260,6 +260,19 @@ def pairs_within(df: DataFrame, max_distance: float, dim: int = 384, blocks: int
     return tiles.self_tiles(df, _spec(df, dim, has_label), reducer, PAIRS_SCHEMA, blocks)
 
 
+def pairs_beyond(df: DataFrame, key: list, min_distance: float, dim: int = 384) -> DataFrame:
+    """``id1, id2, distance`` of the pairs with equal ``key`` that are ``min_distance`` or more apart."""
+    from vectorlens.operators.approx import grouped_self_tiles
+
+    def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
+        d, mask = _tile_pairs(left, right, diagonal, dim)
+        i, j = np.nonzero(mask & (d >= min_distance))
+        a, b = left.column("id").to_numpy()[i], right.column("id").to_numpy()[j]
+        return pa.table({"id1": np.minimum(a, b), "id2": np.maximum(a, b), "distance": d[i, j]})
+
+    return grouped_self_tiles(df, key, reducer, "id1 long, id2 long, distance double")
+
+
 def pairs_within_distance(df: DataFrame, max_distance: float = 0.35) -> DataFrame:
     """Pairs closer than ``max_distance`` with both labels; distance to 4 places."""
     return pairs_within(df, max_distance).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlens.functions import embedding as emb
-from vectorlens.functions.vectors import is_usable, l2_normalize, norm, vector_problem
+from vectorlens.functions.vectors import DEFAULT_DIM, is_usable, l2_normalize, norm, vector_problem
 from vectorlens.operators import intake
 from vectorlens.operators.centroids import broadcast_if_small
 from vectorlens.plans import common
@@ -159,7 +159,7 @@ FROM n"""
 
 
 # Tags the help desk appends to descriptions, ignored when comparing texts.
-TAG_PATTERN = r"\[(LogID|EnrichID): [^\]]*\]"
+TAG_PATTERN = r"(?i)\[(LogID|EnrichID): [^\]]*\]"
 
 
 def base_text(col) -> F.Column:
@@ -187,7 +187,7 @@ def base_text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 BASE_TEXT_DUPLICATES_SQL = r"""
 WITH b AS (
   SELECT ticket_id, department,
-         lower(trim(regexp_replace(regexp_replace(description, '\[(LogID|EnrichID): [^\]]*\]', '', 'g'), '\s+', ' ', 'g'))) AS base_text
+         lower(trim(regexp_replace(regexp_replace(description, '\[(LogID|EnrichID): [^\]]*\]', '', 'gi'), '\s+', ' ', 'g'))) AS base_text
   FROM tickets
 )
 SELECT base_text, count(*)::BIGINT AS tickets, count(DISTINCT department)::BIGINT AS departments,
@@ -254,7 +254,7 @@ def build_ticket_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     accepted = _accepted(spark, data_dir, out)
     appended = intake.append_events(common.tickets(spark, data_dir), accepted)
     old = appended.where(F.col("intake_id").isNull())
-    new = emb.embed_text(appended.where(F.col("intake_id").isNotNull()), "description", embedder)
+    new = emb.embed_text(appended.where(F.col("intake_id").isNotNull()), "description", embedder, dim=DEFAULT_DIM)
     table = old.unionByName(new.select(*appended.columns))
     table.write.mode("overwrite").parquet(f"{out}/tickets")
     snapshot = spark.read.parquet(f"{out}/tickets")
@@ -275,14 +275,14 @@ def embed_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, em
     """Every ticket's vector recomputed from its description, written as a new snapshot."""
     out = out_dir or job_dir(spark, "embed_all")
     t = common.tickets(spark, data_dir).select(*TICKET_COLUMNS)
-    emb.embed_text(t, "description", embedder).select(*TICKET_COLUMNS).write.mode("overwrite").parquet(f"{out}/tickets")
+    emb.embed_text(t, "description", embedder, dim=DEFAULT_DIM).select(*TICKET_COLUMNS).write.mode("overwrite").parquet(f"{out}/tickets")
     return spark.read.parquet(f"{out}/tickets")
 
 
 def embed_missing_rows(t: DataFrame, embedder=None) -> DataFrame:
     """Embed only rows whose vector is NULL; the model never sees the other rows."""
     done = t.where(F.col("embedding").isNotNull())
-    todo = emb.embed_text(t.where(F.col("embedding").isNull()), "description", embedder)
+    todo = emb.embed_text(t.where(F.col("embedding").isNull()), "description", embedder, dim=DEFAULT_DIM)
     return done.unionByName(todo.select(*t.columns))
 
 
@@ -330,7 +330,7 @@ def generate_demo_tickets(spark: SparkSession, phrasebooks: DataFrame, out_dir:
         rows = rows.unionByName(extra.select(*schema_cols))
         rows.write.mode("overwrite").parquet(f"{out_dir}/round_{round_no}")
         rows = spark.read.parquet(f"{out_dir}/round_{round_no}")
-    embedded = emb.embed_text(rows, "description", embedder).select(*schema_cols)
+    embedded = emb.embed_text(rows, "description", embedder, dim=DEFAULT_DIM).select(*schema_cols)
     embedded.write.mode("overwrite").parquet(f"{out_dir}/tickets")
     final = spark.read.parquet(f"{out_dir}/tickets")
     final.groupBy("department").count().write.mode("overwrite").parquet(f"{out_dir}/rows_per_department")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vectorlens.functions import embedding as emb
-from vectorlens.functions.vectors import cosine_distance, is_usable
+from vectorlens.functions.vectors import DEFAULT_DIM, cosine_distance, is_usable
 from vectorlens.operators import intake
 from vectorlens.operators.centroids import broadcast_if_small
 from vectorlens.streaming.runner import batch_writer, latest_per_key, read_batches
@@ -234,7 +234,7 @@ def start_embed_stream(events: DataFrame, tickets: DataFrame, out: str, embedder
             "overwrite"
         ).parquet(f"{out}/quarantine/batch_id={batch_id}")
         accepted = intake.assign_ids(checked.where(F.col("reason").isNull()).drop("reason"), known)
-        rows = emb.embed_text(accepted, "description", embedder)
+        rows = emb.embed_text(accepted, "description", embedder, dim=DEFAULT_DIM)
         rows.select(*[f.name for f in EMBEDDED_SCHEMA.fields]).write.mode("overwrite").parquet(
             f"{out}/tickets/batch_id={batch_id}"
         )
