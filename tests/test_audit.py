@@ -129,14 +129,15 @@ def test_silhouette_hand_values_match_brute_force(spark):
     assert got == {l: round(float(np.mean(v)), 4) for l, v in per.items()}
 
 
-def test_ticket_silhouettes_match_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 16], ids=["one block", "a block per label"])
+def test_ticket_silhouettes_match_brute_force(spark, block_bytes):
     from vectorlens.operators import clustering
 
     # Row 7 is alone in C; row 9 has no label and gets no silhouette.
     rows = [(1, "A", [1.0, 0.0]), (2, "B", [0.0, 1.0]), (3, "A", [4.0, 3.0]), (4, "B", [-3.0, 4.0]),
             (5, "A", [2.0, 0.0]), (6, "B", [2.0, 1.0]), (7, "C", [-1.0, 0.0]), (9, None, [1.0, 1.0])]
     df = spark.createDataFrame(rows, "id long, label string, vec array<float>")
-    got = {r["id"]: r for r in clustering.ticket_silhouettes(df, dim=2).collect()}
+    got = {r["id"]: r for r in clustering.ticket_silhouettes(df, dim=2, block_bytes=block_bytes).collect()}
     kept = [r for r in rows if r[1] is not None]
     x = {i: np.array(v) / np.linalg.norm(v) for i, _, v in kept}
     lab = {i: l for i, l, _ in kept}

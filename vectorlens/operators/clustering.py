@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from vectorlens.functions.vectors import l2_normalize
 from vectorlens.operators import tiles
-from vectorlens.operators.centroids import BROADCAST_BYTES
+from vectorlens.operators.centroids import BROADCAST_BYTES, nearest_reference
+from vectorlens.operators.joins import spread_join
 from vectorlens.operators.tiles import TileSpec
 from vectorlens.sources.tables import checkpointed
 
@@ -124,25 +125,31 @@ def _check_centres(k: int, dim: int) -> None:
         raise ValueError(f"{k} centres of {dim} values exceed the broadcast budget")
 
 
-def seeded_kmeans(df: DataFrame, seeds: np.ndarray, names: list, max_passes: int = 20, dim: int = 384):
+def seeded_kmeans(rows: DataFrame, seeds: DataFrame, max_passes: int = 20) -> DataFrame:
     """Refine seed centres by reassignment until no row moves or ``max_passes`` passes.
 
-    Seeds are sorted by name so ties go to the smaller name.  Centres are member
-    means as stored (not renormalized); an empty cluster keeps its centre.
-    Returns the final centre matrix.
+    ``rows`` has ``id`` and ``vec``, ``seeds`` and the result ``label`` and ``centroid``.
+    Ties go to the smaller label.  Centres are member means as stored (not
+    renormalized); an empty cluster keeps its centre.  The centres stay in tables, so
+    there may be any number of them.
     """
-    _check_centres(len(names), dim)
-    prev, cur = None, seeds
-    sums, counts, _ = lloyd_pass(df, None, cur, dim, unit_members=False)
-    for _ in range(max_passes):
-        nxt = cur.copy()
-        nz = counts > 0
-        nxt[nz] = sums[nz] / counts[nz, None]
-        prev, cur = cur, nxt
-        sums, counts, moved = lloyd_pass(df, prev, cur, dim, unit_members=False)
-        if moved == 0:
-            break
-    return cur
+    rows = rows.select("id", "vec")
+    before, now = None, checkpointed(seeds.select("label", "centroid"))
+    for n in range(max_passes + 1):
+        found = nearest_reference(rows, now)
+        if before is None:
+            found = found.withColumn("old", F.lit(None).cast("string"))
+        else:
+            found = nearest_reference(found, before, out_key="old", out_distance="old_distance")
+        sums = checkpointed(
+            found.groupBy(F.col("closest").alias("label")).agg(
+                vector_to_array(Summarizer.mean(array_to_vector("vec"))).alias("mean"), F.count_if(~F.col("old").eqNullSafe(F.col("closest"))).alias("moved")
+            )
+        )
+        if n == max_passes or sums.where("moved > 0").isEmpty():
+            return now
+        before, now = now, checkpointed(now.join(sums, "label", "left").select("label", F.coalesce("mean", "centroid").alias("centroid")))
+    return now
 
 
 def spherical_kmeans(df: DataFrame, k: int, seed: int = 7, max_passes: int = 100, dim: int = 384) -> np.ndarray:
@@ -186,12 +193,13 @@ def _farthest_rows(df: DataFrame, centres: np.ndarray, count: int, dim: int) ->
     return _unit_rows(_raw_matrix(picked, "vec", dim))
 
 
-def ticket_silhouettes(df: DataFrame, dim: int = 384) -> DataFrame:
+def ticket_silhouettes(df: DataFrame, dim: int = 384, block_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Cosine silhouette of every labelled row, without comparing pairs.
 
     With S_L the sum of label L's unit vectors, a row's mean distance to L's rows
     is 1 - x.S_L / n_L (its own label excludes the row itself), so each row
-    needs one product with the m label sums: O(n m d) instead of O(n^2 d).
+    needs one product with the m label sums: O(n m d) instead of O(n^2 d).  The
+    sums are broadcast in blocks of ``block_bytes``, one for up to 20,000 labels.
 
     Returns ``id, label, own_distance`` (mean distance to the other rows of its
     label, NULL for a label of one row), ``nearest_other`` (the other label
@@ -200,57 +208,62 @@ def ticket_silhouettes(df: DataFrame, dim: int = 384) -> DataFrame:
     are 0).  Means are snapped to 12 decimals before the nearest label is
     chosen, so exact ties do not depend on summation order.
     """
-    labelled = df.where(F.col("label").isNotNull()).select("id", "label", "vec")
+    labelled = df.where(F.col("label").isNotNull()).select(F.col("id").cast("long"), "label", "vec")
     unit = l2_normalize(labelled.select("label", "vec"), "vec", "u", out_type="double")
-    sums = unit.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"), vector_to_array(Summarizer.sum(array_to_vector("u"))).alias("s")
+    sums = checkpointed(
+        unit.groupBy("label").agg(F.count(F.lit(1)).alias("n"), vector_to_array(Summarizer.sum(array_to_vector("u"))).alias("s"))
     )
-    # One bounded fetch checks the label count against the budget and brings the sums.
-    st = sums.orderBy("label").limit(BROADCAST_BYTES // (dim * 8) + 1).toArrow()
-    m = st.num_rows
-    if m < 2:
+    size = max(1, block_bytes // (dim * 8))
+    parts, labels = [], 0
+    block = sums.orderBy("label").limit(size).toArrow()
+    while block.num_rows:
+        parts.append(_label_distances(labelled, block, dim))
+        labels += block.num_rows
+        block = sums.where(F.col("label") > block.column("label")[-1].as_py()).orderBy("label").limit(size).toArrow()
+    if labels < 2:
         raise ValueError("a silhouette needs at least two labels")
-    _check_centres(m, dim)
-    names = st.column("label").to_pylist()
-    counts = np.asarray(st.column("n").to_pylist(), dtype=np.float64)
-    smat = _raw_matrix(st, "s", dim)
-    bc = df.sparkSession.sparkContext.broadcast((names, counts, smat))
+    found = parts[0]
+    if len(parts) > 1:
+        for part in parts[1:]:
+            found = found.unionByName(part)
+        found = found.groupBy("id", "label").agg(F.max("own_distance").alias("own_distance"), F.min("other").alias("other"))
+    a, b = F.col("own_distance"), F.col("other.distance")
+    s = F.when(a.isNull() | (F.greatest(a, b) == 0), 0.0).otherwise(F.try_divide(b - a, F.greatest(a, b)))
+    return found.select("id", "label", a, F.col("other.label").alias("nearest_other"), b.alias("other_distance"), s.alias("s"))
+
+
+def _label_distances(labelled: DataFrame, sums: pa.Table, dim: int) -> DataFrame:
+    """Each row's mean distance to its own label, if among ``sums``, and to the nearest other one there."""
+    names = sums.column("label").to_pylist()
+    counts = np.asarray(sums.column("n").to_pylist(), dtype=np.float64)
+    bc = labelled.sparkSession.sparkContext.broadcast((names, counts, _raw_matrix(sums, "s", dim)))
 
     def run(batches):
         nm, cnt, s = bc.value
         pos = {v: i for i, v in enumerate(nm)}
         for batch in batches:
-            t = pa.Table.from_batches([batch])
-            if t.num_rows == 0:
-                continue
-            x = _unit_rows(_raw_matrix(t, "vec", dim))
-            own = np.array([pos[v] for v in t.column("label").to_pylist()])
-            dots = x @ s.T
-            rows = np.arange(len(own))
-            self_dot = np.einsum("ij,ij->i", x, x)
-            n_own = cnt[own]
-            single = n_own <= 1
-            with np.errstate(divide="ignore", invalid="ignore"):
-                a = np.round(1.0 - (dots[rows, own] - self_dot) / (n_own - 1), 12)
-                mean_other = np.round(1.0 - dots / cnt[None, :], 12)
-            mean_other[rows, own] = np.inf
-            nearest = mean_other.argmin(axis=1)
-            b = mean_other[rows, nearest]
-            mx = np.maximum(a, b)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                sil = (b - a) / mx
-            sil = np.where(single | (mx == 0), 0.0, sil)
-            yield pa.RecordBatch.from_pydict({
-                "id": t.column("id").combine_chunks(),
-                "label": t.column("label").combine_chunks(),
-                "own_distance": pa.array(np.where(single, np.nan, a), pa.float64(), mask=single),
-                "nearest_other": pa.array([nm[i] for i in nearest], pa.string()),
-                "other_distance": pa.array(b, pa.float64()),
-                "s": pa.array(sil, pa.float64()),
-            })
-
-    schema = "id long, label string, own_distance double, nearest_other string, other_distance double, s double"
-    return labelled.withColumn("id", F.col("id").cast("long")).mapInArrow(run, schema)
+            for at in range(0, batch.num_rows, 1024):  # a bounded matrix however long the batch
+                t = pa.Table.from_batches([batch.slice(at, 1024)])
+                x = _unit_rows(_raw_matrix(t, "vec", dim))
+                own = np.array([pos.get(v, -1) for v in t.column("label").to_pylist()])
+                dots = x @ s.T
+                here = np.nonzero(own >= 0)[0]
+                mean = np.round(1.0 - dots / cnt[None, :], 12)
+                mean[here, own[here]] = np.inf
+                nearest = mean.argmin(axis=1)
+                best = mean[np.arange(len(x)), nearest]
+                a = np.full(len(x), np.nan)
+                many = here[cnt[own[here]] > 1]
+                rest = dots[many, own[many]] - np.einsum("ij,ij->i", x[many], x[many])
+                a[many] = np.round(1.0 - rest / (cnt[own[many]] - 1), 12)
+                alone = np.isinf(best)  # no other label among these sums
+                other = pa.StructArray.from_arrays(
+                    [pa.array(best), pa.array([nm[i] for i in nearest], pa.string())], ["distance", "label"], mask=pa.array(alone)
+                )
+                columns = [t.column("id").combine_chunks(), t.column("label").combine_chunks(), pa.array(a, mask=np.isnan(a)), other]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "label", "own_distance", "other"])
+
+    return labelled.mapInArrow(run, "id long, label string, own_distance double, other struct<distance:double,label:string>")
 
 
 def label_silhouette(df: DataFrame, dim: int = 384) -> DataFrame:
@@ -342,20 +355,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # labels, each label is its component's smallest id.
     la = labels.select(F.col("node").alias("a"), F.col("lab").alias("la"))
     lb = labels.select(F.col("node").alias("b"), F.col("lab").alias("lb"))
-    if e.join(la, "a").join(lb, "b").where(F.col("la") != F.col("lb")).limit(1).count() == 0:
+    # The root of a large group is in many edges and the label of many nodes: its rows are dealt out.
+    if spread_join(spread_join(e, la, ["a"], by="b"), lb, ["b"], by="a").where(F.col("la") != F.col("lb")).limit(1).count() == 0:
         return labels
     while True:
-        nb = e.join(labels.select(F.col("node").alias("b"), F.col("lab").alias("nlab")), "b")
+        nb = spread_join(e, labels.select(F.col("node").alias("b"), F.col("lab").alias("nlab")), ["b"], by="a")
         m = nb.groupBy(F.col("a").alias("node")).agg(F.min("nlab").alias("m"))
         step = labels.join(m, "node", "left").select(
             "node", F.col("lab").alias("old"), F.least("lab", F.coalesce("m", "lab")).alias("lab")
         )
-        parent = step.select(F.col("node").alias("p"), F.col("lab").alias("plab"))
-        jumped = checkpointed(
-            step.join(parent, F.col("lab") == F.col("p"), "left").select(
-                "node", "old", F.least(F.col("lab"), F.coalesce("plab", "lab")).alias("lab")
-            )
-        )
+        parent = step.select(F.col("node").alias("lab"), F.col("lab").alias("next"))  # every label is a node
+        jumped = checkpointed(spread_join(step, parent, ["lab"], by="node").select("node", "old", F.least("lab", "next").alias("lab")))
         labels = jumped.select("node", "lab")
         if jumped.where(F.col("lab") != F.col("old")).limit(1).count() == 0:
             return labels

@@ -320,25 +320,16 @@ FROM grid g LEFT JOIN counts c USING (department, cluster)"""
 )
 
 
-def seeded_kmeans(spark: SparkSession, data_dir: str, max_passes: int = 20, dim: int = DEFAULT_DIM) -> DataFrame:
+def seeded_kmeans(spark: SparkSession, data_dir: str, max_passes: int = 20) -> DataFrame:
     """Department-seeded clusters refined by reassignment until no ticket moves."""
     t = common.tickets(spark, data_dir)
-    seeds = centroids.label_centroids(common.vectors(t)).orderBy("label").toArrow()
-    names = seeds.column("label").to_pylist()
-    rows = common.vectors(t, require_label=False).cache()
-    if not names:
-        return rows.select(
-            F.col("id").alias("ticket_id"), F.col("label").alias("department"),
-            F.lit(None).cast("string").alias("cluster"), F.lit(None).cast("double").alias("distance"),
-        ).limit(0)
-    mat = clustering._raw_matrix(seeds, "centroid", dim)
-    final = clustering.seeded_kmeans(rows, mat, names, max_passes, dim)
-    a = clustering.assign_to_centres(rows, final, names, dim)
-    return a.join(rows.select("id", "label"), "id").select(
+    rows = common.vectors(t, require_label=False, payload=())
+    final = clustering.seeded_kmeans(rows, centroids.label_centroids(common.vectors(t, payload=())), max_passes)
+    return centroids.nearest_reference(rows, final, keep_vec=False).select(
         F.col("id").alias("ticket_id"),
         F.col("label").alias("department"),
-        "cluster",
-        F.round("distance", 4).alias("distance"),
+        F.col("closest").alias("cluster"),
+        F.round("closest_distance", 4).alias("distance"),
     )
 
 
@@ -532,17 +523,12 @@ def centroid_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     centroids.label_centroids(v).write.mode("overwrite").parquet(f"{out}/label_centroids")
     cents = spark.read.parquet(f"{out}/label_centroids")
     centroids.centroid_distance_matrix(cents).write.mode("overwrite").parquet(f"{out}/centroid_distance_matrix")
-    classified = centroids.classify_rows(centroids.nearest_reference(v, cents))
+    # Written once with the unrounded distance; the list for readers and the accuracy both come from it.
+    classified = centroids.classify_rows(centroids.nearest_reference(v, cents, keep_vec=False))
+    classified.write.mode("overwrite").parquet(f"{out}/distances")
+    classified = spark.read.parquet(f"{out}/distances")
     _classified_out(classified).write.mode("overwrite").parquet(f"{out}/classify_rows")
-    c = spark.read.parquet(f"{out}/classify_rows").select(
-        F.col("ticket_id").alias("id"),
-        F.col("actual_label").alias("label"),
-        F.col("closest_centroid").alias("closest"),
-        "classification_status",
-    )
-    exact = classified.select("id", "closest_distance")
-    acc = centroids.classification_accuracy(c.join(exact, "id"))
-    acc.write.mode("overwrite").parquet(f"{out}/classification_accuracy")
+    centroids.classification_accuracy(classified).write.mode("overwrite").parquet(f"{out}/classification_accuracy")
     return spark.read.parquet(f"{out}/classification_accuracy")
 
 
