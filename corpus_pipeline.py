@@ -7,7 +7,7 @@ place of every document in the training sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlens.llm import decontaminate, exact_stream, quality, queries, simhash
@@ -15,32 +15,48 @@ from vectorlens.llm.tables import stored
 from vectorlens.sources.tables import table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` is not an ``id`` of ``dropped``; rows without one stay."""
-    return docs.join(dropped.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, found: DataFrame, copy: Column) -> DataFrame:
+    """``docs`` without the documents of which every row in ``found`` is a ``copy``.
+
+    Rows that repeat a doc_id are one document: it stays whole while any of its texts
+    is its own.  Rows without a doc_id stay.
+    """
+    gone = found.groupBy(F.col("id").alias("doc_id")).agg(F.bool_and(copy).alias("gone")).where("gone")
+    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
+def _new_column(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to be new in ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose quality score is at least 0.7."""
+    """Documents whose quality score is at least 0.7; a text without words is scored like any other."""
+    score = _new_column(docs, "score")
     model = queries.quality_model(spark, docs, data_dir)
-    return quality.score(docs, model, into="_score").where("_score >= 0.7").drop("_score")
+    return quality.score(docs, model, into=score).where(F.col(score) >= 0.7).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The smallest doc_id of every group of equal texts."""
-    return _without(docs, exact_stream.exact_duplicates(docs).where("not kept"))
+    """The smallest doc_id of every group of equal texts; null texts count as empty."""
+    return _without(docs, exact_stream.exact_duplicates(docs), ~F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The smallest doc_id of every group of texts linked by their SimHash fingerprints."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=3, max_bits=2).where("id != component_id"))
+    found = simhash.near_duplicates(docs, shingle=3, max_bits=2)
+    return _without(docs, found, F.col("id") != F.col("component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which under a twentieth are benchmark passages."""
+    """Documents of which under a twentieth are benchmark passages; those without words stay."""
+    match = _new_column(docs, "match")
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    found = decontaminate.find_contamination(docs, benchmark, window=13, into="_match")
-    return found.where(~decontaminate.contaminated(0.05, "_match")).drop("_match")
+    found = decontaminate.find_contamination(docs, benchmark, window=13, into=match)
+    return found.where(~decontaminate.contaminated(0.05, match)).drop(match)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
