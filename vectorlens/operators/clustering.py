@@ -365,7 +365,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.col("lab").alias("old"), F.least("lab", F.coalesce("m", "lab")).alias("lab")
         )
         parent = step.select(F.col("node").alias("lab"), F.col("lab").alias("next"))  # every label is a node
-        jumped = checkpointed(spread_join(step, parent, ["lab"], by="node").select("node", "old", F.least("lab", "next").alias("lab")))
+        # A merge join: if ``step`` were broadcast, all rows of a group would end up where its root's row is.
+        jumped = spread_join(step.hint("merge"), parent, ["lab"], by="node")
+        jumped = checkpointed(jumped.select("node", "old", F.least("lab", "next").alias("lab")))
         labels = jumped.select("node", "lab")
         if jumped.where(F.col("lab") != F.col("old")).limit(1).count() == 0:
             return labels
