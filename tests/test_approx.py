@@ -1,6 +1,9 @@
+import os
+
 import numpy as np
+from pyspark.sql import functions as F
 
-from tests.conftest import duck
+from tests.conftest import data_root, duck
 from vectorlens.plans import approx as jobs
 from vectorlens.plans import similarity
 
@@ -31,6 +34,37 @@ def test_approx_neighbours_recall(spark, data_dir):
     assert np.mean(recalls) >= 0.9
 
 
+def test_comparisons_per_row_grow_far_slower_than_the_table(spark):
+    from vectorlens.operators import approx
+    from vectorlens.plans import common
+
+    compared, rows = [], []
+    for size in ("sf0.01", "sf0.1"):
+        v = common.vectors(common.tickets(spark, os.path.join(data_root(), size)), require_label=False, payload=())
+        n = v.count()
+        sigs = approx.signatures(v.select("id", "vec"), 24, approx.signature_bits(n)).select(F.posexplode("sigs"))
+        groups = sigs.groupBy("pos", "col").count()
+        compared.append(groups.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0] / n)
+        rows.append(n)
+    assert rows[1] > 9 * rows[0] and compared[1] < 2.5 * compared[0]
+
+
+def test_neighbours_when_a_third_of_the_rows_are_copies(spark):
+    from vectorlens.operators import approx
+
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((240, 384))
+    x[:80] = x[0]
+    x[80:160] = x[160:] + 0.2 * rng.standard_normal((80, 384))
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "id long, vec array<float>")
+    found = {}
+    for r in approx.nearest_neighbours(frame, 3).collect():
+        found.setdefault(r.id, []).append((r.rank, r.neighbour_id, r.distance))
+    assert all(sorted(r for r, _, _ in rows) == [1, 2, 3] for rows in found.values()) and len(found) == 240
+    assert all(d < 1e-6 for n in range(80) for _, _, d in found[n])
+    assert np.mean([min(found[n])[1] == n + 80 for n in range(80, 160)]) >= 0.9
+
+
 def test_approx_pair_summary_close_to_exact(spark, data_dir):
     got = jobs.approx_pair_summary(spark, data_dir, block_rows=256).first()
     exact = duck(data_dir).execute(similarity.PAIR_SUMMARY_SQL).fetchone()
