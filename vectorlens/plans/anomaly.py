@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vectorlens.operators import anomaly, centroids
 from vectorlens.plans import common
-from vectorlens.sources.tables import job_dir
+from vectorlens.sources.tables import checkpointed, job_dir
 
 
 def _distances(spark: SparkSession, data_dir: str, payload=common.PAYLOAD) -> DataFrame:
@@ -85,7 +85,9 @@ def _anomaly_out(df: DataFrame) -> DataFrame:
 
 def detect_anomalies(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The 20 tickets farthest above the global mean distance, graded by deviations."""
-    return _anomaly_out(anomaly.detect_anomalies(_distances(spark, data_dir), k=k))
+    # Kept without vectors: the mean and the tickets above it come from one pass of scoring.
+    scored = checkpointed(_distances(spark, data_dir, payload=("severity", "description")))
+    return _anomaly_out(anomaly.detect_anomalies(scored, k=k))
 
 
 SQL_GRADED = (
@@ -114,7 +116,7 @@ SELECT * FROM graded ORDER BY distance DESC, ticket_id LIMIT 20"""
 
 def anomaly_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Above-mean tickets per anomaly level, without a top-k cut."""
-    return anomaly.anomaly_level_counts(_distances(spark, data_dir, payload=()))
+    return anomaly.anomaly_level_counts(checkpointed(_distances(spark, data_dir, payload=())))
 
 
 ANOMALY_LEVEL_COUNTS_SQL = SQL_GRADED + """
