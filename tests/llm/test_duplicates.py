@@ -120,22 +120,30 @@ def test_repeated_passages_are_cut(docs):
     assert sorted((r.id or 0, r.text, r.n_words, r.n_removed) for r in found) == sorted(want)
 
 
-def test_line_chunks_shift_with_their_lines():
-    lines = [hashlib.sha256(bytes([n])).hexdigest().encode() for n in range(200)]
-    own = {tuple(lines[a:b]) for a, b in line_chunks.chunks(lines)}
-    shifted = [b"new", *lines]
-    assert len(own - {tuple(shifted[a:b]) for a, b in line_chunks.chunks(shifted)}) <= 2
-    assert [x for a, b in line_chunks.chunks(lines) for x in range(a, b)] == list(range(200))
+def test_copied_lines_go_wherever_they_stand(spark):
+    lines = [hashlib.sha256(bytes([n])).hexdigest() for n in range(200)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["new", *lines[:90], "other", *lines[90:]]))]
+    found = {r.id: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].text == rows[0][1] and found[2].text == "new\nother" and found[2].n_removed == 200
 
 
-def test_repeated_line_chunks_are_cut_once(spark):
+def test_repeated_lines_are_cut_once(spark):
     block = "\n".join(f"line {n}" for n in range(40))
     rows = [(2, block), (1, "start\n" + block), (3, "own line"), (4, None), (5, "own line"), (None, block)]
     found = {r.id: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1].text == "start\n" + block and found[None].text == block and found[4].text == "" and found[4].n_lines == 0
-    # The first chunk differs by the line before it; single lines stay.
-    later = line_chunks.chunks(block.encode().split(b"\n"))[1:]
-    assert found[2].n_removed == sum(b - a for a, b in later if b - a > 1) > 0 and found[2].n_lines == 40 and found[3].n_removed == found[5].n_removed == 0
+    assert found[2].n_removed == found[2].n_lines == 40 and found[3].n_removed == found[5].n_removed == 0  # single lines stay
+
+
+def test_short_repeated_blocks_are_cut(spark):
+    block = {n: [f"block {n} line {i}" for i in range(n)] for n in range(2, 9)}
+    rows = [(n, "\n".join([f"before {n}", *block[n], f"after {n}"])) for n in block]
+    rows += [(10 + n, "\n".join([f"own {n}", *block[n], f"end {n}"])) for n in block]
+    rows += [(30, "a\na\na\na\na"), (31, "x\n\n\ny"), (32, "z\n\n\nw"), (33, "one\ntwo"), (33, "first\none\ntwo"), (34, "one\ntwo\nlast")]
+    found = sorted((r.id, r.text) for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found[:14] == rows[:7] + [(10 + n, f"own {n}\nend {n}") for n in block]
+    # A first pair keeps both its lines, spacing stays, and rows that share an id are told apart.
+    assert found[14:] == [(30, "a\na"), (31, "x\n\n\ny"), (32, "z\n\n\nw"), (33, "first"), (33, "one\ntwo"), (34, "last")]
 
 
 def test_empty_tables_give_no_rows(empty):
