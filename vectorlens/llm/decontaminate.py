@@ -66,11 +66,14 @@ def suffix_array(token: np.ndarray, depth: int) -> np.ndarray:
     """Positions in ``token`` (small numbers) in the order of the ``depth`` tokens from each on."""
     rank, known = token.astype(np.int64), 1
     while True:
-        padded = np.concatenate([rank, np.zeros(2 * known, np.int64)])
-        base = np.int64(rank.max(initial=0) + 1)
-        key = (rank * base + padded[known : known + len(rank)]) * base + padded[2 * known :][: len(rank)]
+        base = int(rank.max(initial=0)) + 1
+        parts = 3 if base**3 <= 1 << 63 else 2  # ranks that fit into one key
+        padded = np.concatenate([rank, np.zeros((parts - 1) * known, np.int64)])
+        key = rank
+        for part in range(1, parts):
+            key = key * base + padded[part * known :][: len(rank)]
         order = np.argsort(key)
-        known *= 3
+        known *= parts
         if known >= depth:
             return order
         key = key[order]
