@@ -208,7 +208,7 @@ def find_contamination(
                 new = matches(batch.column(text_col), test.value)
                 at = batch.schema.get_field_index(into)
                 for row, old in enumerate(batch.column(at).to_pylist()):
-                    if old and old["items"]:
+                    if old and old["spans"]:
                         new[row] = merged(old, new[row])
                 yield batch.set_column(at, into, pa.array(new, _ARROW))
 
@@ -218,7 +218,7 @@ def find_contamination(
 
 def merged(a: dict, b: dict) -> dict:
     """One result of two blocks of the benchmark."""
-    best = max(a, b, key=lambda x: x["longest"])
+    best = max(a, b, key=lambda x: (x["longest"], -(x["longest_at"] or 0)))
     return best | {"spans": union(a["spans"] + b["spans"]), "items": sorted({*a["items"], *b["items"]})}
 
 
