@@ -49,6 +49,21 @@ def test_comparisons_per_row_grow_far_slower_than_the_table(spark):
     assert rows[1] > 9 * rows[0] and compared[1] < 2.5 * compared[0]
 
 
+def test_neighbour_recall_holds_without_close_copies(spark):
+    from vectorlens.operators import approx
+
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((6000, 16)) @ rng.standard_normal((16, 384))
+    frame = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "id long, vec array<float>").cache()
+    assert approx.least_work(approx.neighbour_distance(frame, 5), 6000, 0.9)[0] > 0  # hashed, not all pairs
+    found = np.full((6000, 5), np.inf)
+    for r in approx.nearest_neighbours(frame, 5).collect():
+        found[r.id, r.rank - 1] = r.distance
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    kth = np.partition(1 - unit @ unit.T, 5, axis=1)[:, 5]  # the row itself comes first
+    assert np.mean(found <= kth[:, None] + 1e-5) >= 0.9
+
+
 def test_neighbours_when_a_third_of_the_rows_are_copies(spark):
     from vectorlens.operators import approx
 
