@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vectorlens.llm import (
     decontaminate,
     exact_stream,
+    genetic_packing,
     html_text,
     line_chunks,
     packing,
@@ -88,6 +89,18 @@ def packed(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return packing.place_pieces(pieces, capacity=2048)
 
 
+def fewest_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every document in as few training sequences of 4096 tokens as possible; only longer ones are cut.
+
+    ``tokenizer`` is as in ``packed_sequences``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), path, end_id=1, capacity=4096)
+    number = (F.col("start") / 4096).cast("int").alias("piece")
+    pieces = pieces.select("doc_id", number, "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return genetic_packing.pack_pieces(pieces, capacity=4096)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from labels of about three quarters of the ids."""
     docs = _table(spark, data_dir, "documents")
