@@ -217,23 +217,24 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, plan: Callable[[dict[i
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each in sequences of ``capacity`` tokens.
 
     Needs ``length`` (1 to ``capacity``); other columns stay.  Each sequence is filled
-    from 0 without gaps.  ``plan`` gets the number of pieces of every length and says how
+    from 0 without gaps.  Earlier columns of these names are replaced.  ``plan`` gets the number of pieces of every length and says how
     they fill sequences, in rows like those of ``plan`` above.
     """
-    pieces = stored(pieces, "pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     totals = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows
     if not totals:
         return pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
     # Number the pieces of each length: a common length is dealt over as many tasks as it needs.
     parts = pieces.sparkSession.createDataFrame([(n, -(-k // NUMBERED)) for n, k in totals.items()], "length long, parts long")
-    mark = F.xxhash64(*pieces.columns)
-    dealt = pieces.join(F.broadcast(parts), "length").withColumn("mark", mark).withColumn("part", F.pmod("mark", "parts"))
+    own = [f"c{i}" for i in range(len(pieces.columns))]
+    dealt = pieces.toDF(*own).withColumn("length", F.col(own[pieces.columns.index("length")]).cast("long")).join(F.broadcast(parts), "length")
+    dealt = dealt.withColumn("mark", F.xxhash64(*own)).withColumn("part", F.pmod("mark", "parts"))
     sizes = dealt.groupBy("length", "part").count()
     before = sizes.select("length", "part", (F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("before"))
-    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("mark", *pieces.columns)) - 1
+    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("mark", *own)) - 1
     ranked = dealt.withColumn("number", number).join(before, ["length", "part"])
-    ranked = ranked.select(*pieces.columns, (F.col("number") + F.col("before")).alias("number"))
+    ranked = ranked.select(*own, "length", (F.col("number") + F.col("before")).alias("number"))
 
     rows = np.array(sorted(plan(totals, capacity)), np.int64)
     table = pieces.sparkSession.sparkContext.broadcast(rows)
@@ -246,7 +247,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, plan: Callable[[dict[i
             at = np.searchsorted(length * top + first, size * top + number, "right") - 1
             nth = number - first[at]
             places = [pa.array(sequence[at] + nth // each[at]), pa.array(begin[at] + nth % each[at] * size)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *places], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *places], names)
 
     names = [*pieces.columns, "sequence_id", "offset"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)

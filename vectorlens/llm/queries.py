@@ -23,6 +23,7 @@ from vectorlens.llm import (
     simhash,
     substrings,
     token_counts,
+    whitening,
 )
 from vectorlens.sources.tables import table_path
 
@@ -153,3 +154,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = html_text.main_text(_table(spark, data_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding, in steps of 1/64."""
+    found, model = whitening.whiten(_table(spark, data_dir, "embeddings"), components=16, scale=64)
+    return whitening.components(found, model).withColumnRenamed("id", "vec_id")
