@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vectorlens.llm import (
+    collocations,
     decontaminate,
     exact_stream,
     genetic_packing,
@@ -160,3 +161,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 strongest whitened components of every embedding, in steps of 1/64."""
     found, model = whitening.whiten(_table(spark, data_dir, "embeddings"), components=16, scale=64)
     return whitening.components(found, model).withColumnRenamed("id", "vec_id")
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words keep together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"), least=30, top=2000)
