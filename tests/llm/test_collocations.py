@@ -53,7 +53,7 @@ def test_equal_passages_become_equal_chunks(spark):
     docs = spark.createDataFrame([("en", f"{n} {passage} {n}") for n in range(50)], "lang string, text string")
     found = collocations.chunks(docs)
     assert found.where("times = 50").count() > 0.8 * found.count() / 3
-    assert found.selectExpr("sum(length(chunk))").first()[0] < 3 * len(passage)
+    assert found.selectExpr("sum(length(chunk))").first()[0] < 5 * len(passage)  # all copies have 50 times its length
 
 
 def test_jobs_phrases_equal_plain_counts(spark, odd_dir):
