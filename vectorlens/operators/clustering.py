@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vectorlens.functions.vectors import l2_normalize
-from vectorlens.operators import tiles
+from vectorlens.operators import pivots, tiles
 from vectorlens.operators.centroids import BROADCAST_BYTES, nearest_reference
 from vectorlens.operators.joins import spread_join
 from vectorlens.operators.tiles import TileSpec
@@ -296,9 +296,6 @@ def duplicate_links(df: DataFrame, duplicate: float, dim: int = 384) -> DataFram
     component leaves the task, so a large group of copies yields a number of
     edges linear in its size, not quadratic.
     """
-    from vectorlens.operators.pairs import default_blocks
-
-    blocks = default_blocks(df)
 
     def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
         x = tiles.unit_matrix(left, "vec", dim)
@@ -329,7 +326,7 @@ def duplicate_links(df: DataFrame, duplicate: float, dim: int = 384) -> DataFram
             root[members] = sub_ids[members].min()
         return pa.table({"id": pa.array(sub_ids, pa.int64()), "root": pa.array(root, pa.int64())})
 
-    return tiles.self_tiles(df.select("id", "vec"), TileSpec("id", "vec", dim), reducer, "id long, root long", blocks)
+    return pivots.near_tiles(df.select("id", "vec"), TileSpec("id", "vec", dim), reducer, "id long, root long", duplicate)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vectorlens.operators import tiles
+from vectorlens.operators import pivots, tiles
 from vectorlens.operators.tiles import TileSpec
 
 STATS_SCHEMA = "label_a string, label_b string, bin int, pairs long, sum_d double"
@@ -235,8 +235,10 @@ def cross_label_similarity(
 
 
 def pairs_within(df: DataFrame, max_distance: float, dim: int = 384, blocks: int | None = None) -> DataFrame:
-    """Every unordered pair with unrounded distance below ``max_distance``, id1 < id2."""
-    blocks = blocks or default_blocks(df)
+    """Every unordered pair with unrounded distance below ``max_distance``, id1 < id2.
+
+    Groups of rows that pivots show to be further apart are not compared.
+    """
 
     def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
         d, mask = _tile_pairs(left, right, diagonal, dim)
@@ -257,7 +259,7 @@ def pairs_within(df: DataFrame, max_distance: float, dim: int = 384, blocks: int
         )
 
     has_label = "label" in df.columns
-    return tiles.self_tiles(df, _spec(df, dim, has_label), reducer, PAIRS_SCHEMA, blocks)
+    return pivots.near_tiles(df, _spec(df, dim, has_label), reducer, PAIRS_SCHEMA, max_distance, blocks)
 
 
 def pairs_beyond(df: DataFrame, key: list, min_distance: float, dim: int = 384) -> DataFrame:

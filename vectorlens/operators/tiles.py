@@ -86,7 +86,11 @@ def self_tiles(
     staged = df.select(*cols).withColumn("_block", b)
     staged = staged.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     staged = staged.withColumn("_ta", F.least("_block", "_other")).withColumn("_tb", F.greatest("_block", "_other"))
-    staged = staged.drop("_other")
+    return reduced(staged.drop("_other"), reducer, schema)
+
+
+def reduced(staged: DataFrame, reducer: Callable[[pa.Table, pa.Table, bool], pa.Table], schema: str) -> DataFrame:
+    """Run ``reducer`` on every tile; rows carry their ``_block`` and the two blocks ``_ta`` <= ``_tb`` of the tile."""
 
     def run(table: pa.Table) -> pa.Table:
         ta = table.column("_ta")[0].as_py()
