@@ -102,22 +102,41 @@ def test_links_equal_brute_force(spark, bits):
     assert {tuple(r) for r in simhash.links(rows, bits).collect()} == want
 
 
-def test_repeated_passages_are_cut(docs):
+def without_repeats(rows, window=13):
+    """Id, kept words, words and removed words of every row, each window looked up in a dictionary."""
     first = defaultdict(lambda: 10**9)
-    for i, t in TEXTS:
+    for i, t in rows:
         found = split(t)
-        for a in range(len(found) - 12):
+        for a in range(len(found) - window + 1):
             if i is not None:
-                first[tuple(found[a : a + 13])] = min(first[tuple(found[a : a + 13])], i)
-    want = []
-    for i, t in TEXTS:
+                first[tuple(found[a : a + window])] = min(first[tuple(found[a : a + window])], i)
+    out = []
+    for i, t in rows:
         found, gone = split(t), set()
-        for a in range(len(found) - 12):
-            if i is not None and first[tuple(found[a : a + 13])] < i:
-                gone.update(range(a, a + 13))
-        want.append((i or 0, " ".join(w for n, w in enumerate(found) if n not in gone), len(found), len(gone)))
+        for a in range(len(found) - window + 1):
+            if i is not None and first[tuple(found[a : a + window])] < i:
+                gone.update(range(a, a + window))
+        out.append((i or 0, " ".join(w for n, w in enumerate(found) if n not in gone), len(found), len(gone)))
+    return sorted(out)
+
+
+def test_repeated_passages_are_cut(docs):
     found = substrings.remove_repeated(docs).collect()
-    assert sorted((r.id or 0, r.text, r.n_words, r.n_removed) for r in found) == sorted(want)
+    assert sorted((r.id or 0, r.text, r.n_words, r.n_removed) for r in found) == without_repeats(TEXTS)
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(20)) for c in "pq")
+    rows = [(5, one), (5, two), (5, two), (9, one + " tail"), (10, "head " + two), (10, one), (11, two), (4, "short"), (12, "short"), (12, one + " " + two)]
+    found = substrings.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.id or 0, r.text, r.n_words, r.n_removed) for r in found) == without_repeats(rows)
+
+
+def test_jobs_kept_passages_equal_brute_force(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
+    want = sorted((i, n, gone, hashlib.sha256(text.encode()).hexdigest()) for i, text, n, gone in without_repeats(rows))
+    got = queries.repeated_passages(spark, odd_dir).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed, r.kept_sha256) for r in got) == want
 
 
 def test_copied_lines_go_wherever_they_stand(spark):

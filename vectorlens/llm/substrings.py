@@ -8,7 +8,8 @@ with source coordinates, at which the words are then compared.
 
 Only edges that can repeat are built.  Each window is filed under the smallest hash
 among its five-word runs, so equal windows are filed alike; windows filed under a run
-that one document alone has cannot repeat, and that leaves few to shuffle.
+that one text alone has cannot repeat, and that leaves few to shuffle.  Whole copies
+of a text are settled first, so that they make no window look shared.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def windows(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def anchors(docs: DataFrame, window: int) -> DataFrame:
-    """The distinct anchors of every document: ``anchor``, ``id``."""
+    """The distinct anchors of every text: ``anchor`` and the text's ``mark``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -54,14 +55,14 @@ def anchors(docs: DataFrame, window: int) -> DataFrame:
             row, anchor = row[order], anchor[order]
             new = np.ones(len(row), bool)
             new[1:] = (row[1:] != row[:-1]) | (anchor[1:] != anchor[:-1])
-            ids = batch.column("id").take(pa.array(row[new]))
-            yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), ids], ["anchor", "id"])
+            marks = batch.column("mark").take(pa.array(row[new]))
+            yield pa.RecordBatch.from_arrays([pa.array(anchor[new].view(np.int64)), marks], ["anchor", "mark"])
 
-    return docs.mapInArrow(run, "anchor long, id long")
+    return docs.select("mark", "text").mapInArrow(run, "anchor long, mark long")
 
 
 def edges(docs: DataFrame, window: int) -> DataFrame:
-    """Windows filed under one of the row's ``anchors``: hash ``edge``, ``id`` and first word ``at``."""
+    """Windows filed under one of the row's ``anchors``: hash ``edge``, ``id``, ``mark`` and first word ``at``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
@@ -76,49 +77,70 @@ def edges(docs: DataFrame, window: int) -> DataFrame:
             row = np.searchsorted(found.first, start, "right") - 1
             edge = range_hashes(word, start, start + window).view(np.int64)
             at = (start - found.first[row]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(edge), batch.column("id").take(pa.array(row)), pa.array(at)], ["edge", "id", "at"])
+            own = [batch.column(c).take(pa.array(row)) for c in ("id", "mark")]
+            yield pa.RecordBatch.from_arrays([pa.array(edge), *own, pa.array(at)], ["edge", "id", "mark", "at"])
 
-    return docs.mapInArrow(run, "edge long, id long, at int")
+    return docs.mapInArrow(run, "edge long, id long, mark long, at int")
 
 
-def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+def texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document of every distinct text, and the documents that are whole copies of one (``id``, ``mark``)."""
+    own = stored(docs.select("id", F.struct("mark", F.xxhash64("text", F.lit(1)).alias("b"), F.length("text").alias("size")).alias("key")), "text-marks")
+    first = stored(own.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("size")), "first-texts")
+    copies = join_groups(own, first, "key", "size").where("low < id").select("id", "key.mark").distinct()
+    return first.select(F.col("low").alias("id"), "key.mark"), copies
+
+
+def repeated_spans(docs: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
     """Runs of windows that also stand in a smaller document.
 
-    ``id``, ``at`` and ``length`` (in words) of each span, and where its words
-    stand first: ``source`` and ``source_at``.  ``docs`` has ``id`` and ``text``.
+    ``id``, ``mark``, ``at`` and ``length`` (in words) of each span, and where its words
+    stand first: ``source``, ``source_mark`` and ``source_at``.  ``docs`` has ``id``,
+    ``mark`` and ``text``; only ``firsts`` among them are compared.
     """
     filed = stored(anchors(docs, window), "anchors")
-    shared = filed.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("size"))
+    shared = filed.groupBy("anchor").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.count("*").alias("size"))
     shared = stored(shared.where("low < high").select("anchor", "size"), "shared-anchors")
     own = join_groups(filed, shared, "anchor", "size").where("size is not null")
-    own = own.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))  # as many as the text's words at most
-    found = stored(edges(docs.join(own, "id"), window), "edges")
+    own = own.groupBy("mark").agg(F.collect_set("anchor").alias("anchors"))  # as many as the text's words at most
+    own = own.join(firsts, "mark")
+    found = stored(edges(docs.join(own, ["id", "mark"]), window), "edges")
 
-    first = found.groupBy("edge").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("high"), F.count("*").alias("size"))
+    first = found.groupBy("edge").agg(F.min(F.struct("id", "mark", "at")).alias("first"), F.max("id").alias("high"), F.count("*").alias("size"))
     first = stored(first.where("first.id < high").select("edge", "first", "size"), "repeated-edges")
     path = join_groups(found, first, "edge", "size").where("first.id < id")
-    path = path.select("id", "at", F.col("first.id").alias("source"), (F.col("first.at") - F.col("at")).alias("shift"))
-    nth = F.row_number().over(Window.partitionBy("id", "source", "shift").orderBy("at"))
-    path = path.withColumn("run", F.col("at") - nth).groupBy("id", "source", "shift", "run")
+    source = F.col("first.id").alias("source"), F.col("first.mark").alias("source_mark")
+    path = path.select("id", "mark", "at", *source, (F.col("first.at") - F.col("at")).alias("shift"))
+    line = ["id", "mark", "source", "source_mark", "shift"]
+    nth = F.dense_rank().over(Window.partitionBy(line).orderBy("at"))  # repeated rows have their windows twice
+    path = path.withColumn("run", F.col("at") - nth).groupBy(*line, "run")
     spans = path.agg(F.min("at").alias("at"), (F.max("at") - F.min("at") + window).alias("length"))
-    return spans.select("id", "at", "length", "source", (F.col("at") + F.col("shift")).alias("source_at"))
+    return spans.select("id", "mark", "at", "length", "source", "source_mark", (F.col("at") + F.col("shift")).alias("source_at"))
+
+
+PLACE = ["source", "source_mark", "source_at", "length"]
 
 
-def cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every text without its spans, and digests of the spans' words here and at their sources."""
-    place = F.struct("source", "source_at", "length")
-    copies = spans.select("id", F.struct("at", "length", place.alias("place"), F.lit(True).alias("copy")).alias("span"))
-    sources = spans.select("source", "source_at", "length").distinct().select(
-        F.col("source").alias("id"), F.struct(F.col("source_at").alias("at"), "length", place.alias("place"), F.lit(False).alias("copy")).alias("span")
+def cut(docs: DataFrame, spans: DataFrame, copies: DataFrame, window: int) -> DataFrame:
+    """Every text without its spans, and digests of the spans' words here and at their sources; ``copies`` lose all words."""
+    place = F.struct(*PLACE)
+    here = spans.select("id", "mark", F.struct("at", "length", place.alias("place"), F.lit(True).alias("copy")).alias("span"))
+    sources = spans.select(PLACE).distinct().select(
+        F.col("source").alias("id"),
+        F.col("source_mark").alias("mark"),
+        F.struct(F.col("source_at").alias("at"), "length", place.alias("place"), F.lit(False).alias("copy")).alias("span"),
     )
-    roles = copies.unionByName(sources).groupBy("id").agg(F.collect_list("span").alias("spans"))
+    roles = here.unionByName(sources).unionByName(copies.withColumn("span", F.lit(None).cast(here.schema["span"].dataType)))
+    roles = roles.groupBy("id", "mark").agg(F.collect_list("span").alias("spans"), F.bool_or(F.isnull("span")).alias("whole"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             rows = []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+            for text, own, whole in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "whole")), strict=True):
                 found = (text or "").encode().split()
                 checks, keep = [], None
+                if whole and len(found) >= window:
+                    keep = np.zeros(len(found), bool)
                 for span in own or ():
                     a, b = span["at"], span["at"] + span["length"]
                     checks.append(span["place"] | {"digest": hashlib.blake2b(b" ".join(found[a:b]), digest_size=16).digest()})
@@ -131,9 +153,9 @@ def cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
             columns = [batch.column("id"), pa.array(text, pa.string()), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(checks, digests)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "text", "n_words", "n_removed", "checks"])
 
-    digests = pa.list_(pa.struct([("source", pa.int64()), ("source_at", pa.int32()), ("length", pa.int32()), ("digest", pa.binary())]))
-    schema = "id long, text string, n_words long, n_removed long, checks array<struct<source:long,source_at:int,length:int,digest:binary>>"
-    return docs.join(roles, "id", "left").select("id", "text", "spans").mapInArrow(run, schema)
+    digests = pa.list_(pa.struct([("source", pa.int64()), ("source_mark", pa.int64()), ("source_at", pa.int32()), ("length", pa.int32()), ("digest", pa.binary())]))
+    schema = "id long, text string, n_words long, n_removed long, checks array<struct<source:long,source_mark:long,source_at:int,length:int,digest:binary>>"
+    return docs.join(roles, ["id", "mark"], "left").select("id", "text", "spans", "whole").mapInArrow(run, schema)
 
 
 def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,16 +165,19 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     ``n_removed`` for every row.  Words are what ASCII white space separates, and
     windows are judged on the texts as given.  Null, empty and shorter texts have no
     window and keep their words.  A row without an id loses nothing and removes
-    nothing; rows that repeat an id count as one document.
+    nothing; rows that repeat an id take nothing from each other, but each of their texts
+    counts for greater ids.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    spans = stored(repeated_spans(rows.where("id is not null"), window), "repeated-spans")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("mark"), F.col(text_col).alias("text"))
+    known = rows.where("id is not null")
+    firsts, copies = texts(known)
+    copies = stored(copies, "whole-copies")
+    spans = stored(repeated_spans(known, firsts, window), "repeated-spans")
     while True:
-        result = stored(cut(rows, spans), "cut-texts")
-        place = ["source", "source_at", "length"]
-        words_at = result.select(F.explode("checks").alias("check")).select("check.*").groupBy(place)
+        result = stored(cut(rows, spans, copies, window), "cut-texts")
+        words_at = result.select(F.explode("checks").alias("check")).select("check.*").groupBy(PLACE)
         wrong = words_at.agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high")
-        wrong = stored(wrong.select(place), "unequal-spans")
+        wrong = stored(wrong.select(PLACE), "unequal-spans")
         if wrong.isEmpty():
             return result.drop("checks")
-        spans = stored(spans.join(wrong, place, "left_anti"), "repeated-spans")  # their hashes met by chance
+        spans = stored(spans.join(wrong, PLACE, "left_anti"), "repeated-spans")  # their hashes met by chance
