@@ -29,6 +29,17 @@ def test_pairs_equal_brute_force(grouped, most):
     assert all(r.distance == pytest.approx(distance[r.id1 // 7, r.id2 // 7], abs=1e-11) for r in got[:2000])
 
 
+@pytest.mark.parametrize("k", [30, 200_000])
+def test_closest_pairs_equal_brute_force(grouped, k):
+    frame, distance = grouped
+    frame, distance = frame.where("id < 7 * 600"), distance[:600, :600]
+    i, j = np.triu_indices(600, 1)
+    order = np.lexsort((j, i, distance[i, j]))[:k]
+    got = pairs.top_similar_pairs(frame, k, dim=16, blocks=12).select("id1", "id2").collect()
+    want = [(int(a) * 7, int(b) * 7) for a, b in zip(i[order], j[order], strict=True)]
+    assert len(got) == len(want) and (k > 30 or [tuple(r) for r in got] == want)
+
+
 def test_most_tiles_are_skipped(grouped):
     frame, distance = grouped
     spec = TileSpec("id", "vec", 16)

@@ -59,6 +59,22 @@ def test_distinct_eigenvalues_on_hand_data(spark):
     assert np.allclose([got[i][1] for i in range(200)], exp[:, 1], atol=1e-6)
 
 
+def test_single_row_lies_in_the_origin(spark):
+    df = spark.createDataFrame([(1, "A", [1.0, 2.0, 3.0])], "id long, label string, vec array<float>")
+    row = projection.project(df, projection.fit(df, 2, dim=3, least=1), dim=3).first()
+    assert (row.pc1, row.pc2) == (0.0, 0.0)
+    with pytest.raises(ValueError):
+        projection.fit(df, 2, dim=3)
+
+
+def test_map_writes_every_usable_ticket(spark, data_dir, scratch_dir):
+    got = jobs.corpus_map(spark, data_dir, scratch_dir)
+    want = jobs.pca_project(spark, data_dir)
+    assert spark.read.parquet(f"{scratch_dir}/points").count() == want.count() > 0
+    near = lambda df: sorted((r.ticket_id, r.department, round(r.pc1, 6), round(abs(r.pc2), 6)) for r in df.collect())
+    assert near(got) == near(want)
+
+
 def test_empty_input_is_an_error(spark):
     df = spark.createDataFrame([], "id long, label string, vec array<float>")
     with pytest.raises(ValueError):

@@ -1,6 +1,7 @@
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -113,3 +114,20 @@ def test_embed_stream_survives_restart_without_loss_or_duplicates(spark, data_di
         assert (r["embedding"] is None) == (r["description"] is None)
     again = jobs.embed_stream(spark, data_dir, out_dir=out, source=feed)
     assert again.count() == len(rows)
+
+
+def test_first_event_gets_a_shared_new_id_however_the_feed_is_cut(spark, data_dir, scratch_dir):
+    table = pq.read_table(os.path.join(data_dir, "ticket_intake.parquet"))
+    newest = duck(data_dir).execute("SELECT max(ticket_id) FROM tickets").fetchone()[0] + 1000
+    # Three events made up from the first: one id for all, the first of them too long to load.
+    event = table.slice(0, 1).to_pylist()[0] | {"ticket_id": newest, "department": "HR", "severity": "LOW"}
+    rows = [event | {"intake_id": i, "received_at": event["received_at"] + timedelta(hours=h), "description": d} for i, h, d in [(9, 0, "x" * 5000), (8, 1, "one"), (7, 2, "two")]]
+    found = []
+    for name, parts in (("whole", [rows]), ("cut", [rows[:1], rows[1:2], rows[2:]])):
+        feed, out = os.path.join(scratch_dir, name), os.path.join(scratch_dir, f"{name}-out")
+        os.makedirs(feed)
+        for n, part in enumerate(parts):
+            pq.write_table(pa.Table.from_pylist(part, table.schema), os.path.join(feed, f"{n}.parquet"))
+            got = jobs.embed_stream(spark, data_dir, out_dir=out, source=feed)
+        found.append([(r.intake_id, r.ticket_id) for r in got.collect()])
+    assert found == [[(8, newest)]] * 2

@@ -139,3 +139,15 @@ def test_pool_hand_values(spark):
     got = {r["ticket_id"]: r["embedding"] for r in emb.mean_pool(df).collect()}
     assert np.allclose(got[1], [0.6, 0.8])
     assert list(got[2]) == [0.0, 0.0]
+
+
+def test_every_ticket_is_embedded_anew(spark, odd_dir, scratch_dir):
+    got = jobs.embed_all(spark, odd_dir, scratch_dir)
+    old = spark.read.parquet(f"{odd_dir}/tickets.parquet")
+    assert sorted(map(str, got.drop("embedding").collect())) == sorted(map(str, old.select(got.drop("embedding").columns).collect()))
+    vectors = {}
+    for r in got.select("description", "embedding").collect():
+        assert (r.embedding is None) == (r.description is None)
+        if r.embedding is not None:
+            assert len(r.embedding) == 384 and round(sum(x * x for x in r.embedding), 5) in (0, 1)
+            assert vectors.setdefault(r.description, r.embedding) == r.embedding

@@ -28,30 +28,36 @@ def dedupe_events(intake: DataFrame) -> DataFrame:
     return intake.dropDuplicates(["intake_id"])
 
 
-def validate_events(events: DataFrame, tickets: DataFrame) -> DataFrame:
+def validate_events(events: DataFrame, tickets: DataFrame, first_wins: bool = False) -> DataFrame:
     """Add ``reason``: id_collision, too_long, or NULL for an event that may be loaded.
 
     A given ticket_id collides when it already exists in ``tickets`` or when
-    another distinct event gives the same id (all such events are rejected).
+    another distinct event gives the same id: all such events are rejected, or with
+    ``first_wins`` all but the one received first that may be loaded.
     """
+    too_long = F.coalesce(
+        (F.length("description") > MAX_DESCRIPTION) | (F.length("department") > MAX_DEPARTMENT) | (F.length("severity") > MAX_SEVERITY), F.lit(False)
+    )
     given = events.where(F.col("ticket_id").isNotNull())
-    shared = given.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("ticket_id")
+    shared = given.groupBy("ticket_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.when(~too_long, F.struct("received_at", "intake_id"))).getField("intake_id").alias("_first") if first_wins else F.lit(None).cast("long").alias("_first"),
+    )
+    shared = shared.where(F.col("_n") > 1).select("ticket_id", "_first")
     existing = tickets.select("ticket_id").join(given.select("ticket_id").distinct(), "ticket_id", "left_semi")
-    colliding = shared.unionByName(existing).distinct().select("ticket_id", F.lit(0).alias("_spread"), F.lit(True).alias("_collides"))
+    taken = shared.unionByName(existing.withColumn("_first", F.lit(None).cast("long"))).groupBy("ticket_id")
+    # The id is free for one event only if no ticket has it.
+    colliding = taken.agg(F.when(F.count("*") == F.count("_first"), F.max("_first")).alias("_first"), F.lit(True).alias("_collides"))
+    colliding = colliding.withColumn("_spread", F.lit(0))
     # Most events have no ticket_id: they match nothing and are dealt out by their own id.
     spread = F.when(F.col("ticket_id").isNull(), F.xxhash64("intake_id")).otherwise(0)
     j = events.withColumn("_spread", spread).join(colliding, ["ticket_id", "_spread"], "left").drop("_spread")
-    too_long = (
-        (F.length("description") > MAX_DESCRIPTION)
-        | (F.length("department") > MAX_DEPARTMENT)
-        | (F.length("severity") > MAX_SEVERITY)
-    )
     reason = (
-        F.when(F.col("_collides"), F.lit(ID_COLLISION))
-        .when(F.coalesce(too_long, F.lit(False)), F.lit(TOO_LONG))
+        F.when(F.col("_collides") & ~F.col("_first").eqNullSafe(F.col("intake_id")), F.lit(ID_COLLISION))
+        .when(too_long, F.lit(TOO_LONG))
         .otherwise(F.lit(None).cast("string"))
     )
-    return j.withColumn("reason", reason).drop("_collides")
+    return j.withColumn("reason", reason).drop("_collides", "_first")
 
 
 def assign_ids(accepted: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -296,9 +296,12 @@ def duplicate_pairs(df: DataFrame, duplicate: float = 0.02, near: float = 0.15)
 # -- ranking ---------------------------------------------------------------------------
 
 
-def top_similar_pairs(df: DataFrame, k: int = 30, dim: int = 384) -> DataFrame:
-    """The k closest pairs, ties by id1 then id2; each tile sends only its own k best."""
-    blocks = default_blocks(df)
+def top_similar_pairs(df: DataFrame, k: int = 30, dim: int = 384, blocks: int | None = None) -> DataFrame:
+    """The k closest pairs, ties by id1 then id2; each tile sends only its own k best.
+
+    The k-th closest pair among rows of one block each is no closer than the k-th of
+    all, so groups of rows that are further apart than that are not compared.
+    """
 
     def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
         d, mask = _tile_pairs(left, right, diagonal, dim)
@@ -325,7 +328,11 @@ def top_similar_pairs(df: DataFrame, k: int = 30, dim: int = 384) -> DataFrame:
             }
         )
 
-    cands = tiles.self_tiles(df, _spec(df, dim, "label" in df.columns), reducer, PAIRS_SCHEMA, blocks)
+    def kth(inside: DataFrame) -> float:
+        best = tiles.reduced(inside, reducer, PAIRS_SCHEMA).select("distance").orderBy("distance").limit(k).collect()
+        return best[-1]["distance"] if len(best) == k else 2.0
+
+    cands = pivots.near_tiles(df, _spec(df, dim, "label" in df.columns), reducer, PAIRS_SCHEMA, kth, blocks)
     return (
         cands.orderBy("distance", "id1", "id2")
         .limit(k)

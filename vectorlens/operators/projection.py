@@ -20,12 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fit(df: DataFrame, k: int, dim: int = 384) -> dict:
-    """Fit k components on ``vec``; returns mean, components (k x d), eigenvalues and trace."""
+def fit(df: DataFrame, k: int, dim: int = 384, least: int = 2) -> dict:
+    """Fit k components on ``vec``; returns mean, components (k x d), eigenvalues and trace.
+
+    Fewer than ``least`` rows are an error.  A single row lies in the origin of its projection.
+    """
     feats = df.select(array_to_vector(F.col("vec")).alias("features"))
     n = feats.count()
-    if n < 2:
-        raise ValueError("principal components need at least two usable rows")
+    if n < least:
+        raise ValueError(f"principal components need at least {least} usable rows")
+    if n == 1:  # no direction has any variance
+        row = np.asarray(df.select("vec").first()["vec"], dtype=np.float64)
+        return {"n": 1, "mean": row, "components": np.eye(k, len(row)), "eigenvalues": np.zeros(k), "trace": 0.0}
     stats = feats.agg(Summarizer.metrics("mean", "variance").summary(F.col("features")).alias("s")).first()["s"]
     mean = np.asarray(stats["mean"].toArray(), dtype=np.float64)
     trace = float(np.sum(stats["variance"].toArray()))

@@ -17,7 +17,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable ticket projected on the first two principal components."""
     rows = _rows(spark, data_dir)
-    model = projection.fit(rows, 2)
+    model = projection.fit(rows, 2, least=1)
     p = projection.project(rows, model)
     return p.select(F.col("id").alias("ticket_id"), F.col("label").alias("department"), "pc1", "pc2")
 

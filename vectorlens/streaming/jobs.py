@@ -216,7 +216,8 @@ def start_embed_stream(events: DataFrame, tickets: DataFrame, out: str, embedder
 
     Each micro-batch is checked against the ticket table and against every row
     accepted by earlier batches (read from the sink, excluding the batch being
-    written, so a replayed batch sees the same history).  Rejected events go to
+    written, so a replayed batch sees the same history).  Of several events that give
+    one new ticket_id, the first to arrive gets it, in one batch or in many.  Rejected events go to
     ``out/quarantine``; accepted rows are appended under ``out/tickets``.
     """
     ticket_ids = tickets.select("ticket_id")
@@ -228,7 +229,7 @@ def start_embed_stream(events: DataFrame, tickets: DataFrame, out: str, embedder
         seen = earlier.select("intake_id").unionByName(rejected.select("intake_id"))
         fresh = intake.dedupe_events(batch).join(seen, "intake_id", "left_anti")
         known = ticket_ids.unionByName(earlier.select("ticket_id"))
-        checked = intake.validate_events(fresh, known)
+        checked = intake.validate_events(fresh, known, first_wins=True)
         checked = checked.cache()
         checked.where(F.col("reason").isNotNull()).select(*[f.name for f in QUARANTINE_SCHEMA.fields]).write.mode(
             "overwrite"
