@@ -1,7 +1,9 @@
 """Keyed pseudonyms for personal numbers, dates and addresses that keep their format.
 
 Each validated value goes through a Feistel network over its own format: a card
-number becomes another valid card number, a date another date.  The network is a
+number becomes another valid card number, a date another date.  Only the value itself
+is permuted and then written in the format it came in, so a card number is the same one
+with spaces, with hyphens and without.  The network is a
 permutation, so equal values get equal pseudonyms in every document, different ones
 never meet, and the key's holder alone could undo it.
 """
@@ -16,10 +18,14 @@ ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[\w%+-][\w.%+-]*+@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+DAY_FIRST = r"(?<![\d/.])\d{2}(?:/\d{2}/|\.\d{2}\.)\d{4}(?![\d/]|\.\d)"
 SSN = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
-CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
-ANY = "|".join((EMAIL, IP, DATE, SSN, PHONE, CARD))
+NATIONAL = r"(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+CARD = r"(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])"
+ANY = "|".join((EMAIL, IP, DATE, DAY_FIRST, SSN, PHONE, NATIONAL, CARD))
+# Country codes of one and two digits; all others have three.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
 def _stream(key: str, *parts: Column) -> Column:
@@ -71,6 +77,20 @@ def permute_text(text: Column, key: str, kind: str) -> Column:
     return F.concat(pair["left"], pair["right"])
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _written_as(digits: Column, value: Column) -> Column:
+    """``value`` with its digits replaced, one after the other, by ``digits``."""
+
+    def sign(old: Column, i: Column) -> Column:
+        nth = F.length(_digits(F.substr(value, F.lit(1), (i + 1).cast("int"))))
+        return F.when(old.rlike("^[0-9]$"), F.substr(digits, nth, F.lit(1))).otherwise(old)
+
+    return F.array_join(F.transform(F.split(value, ""), sign), "")
+
+
 def luhn_sum(digits: Column) -> Column:
     """Luhn sum of a digit string: every second digit from the right but one counts double."""
     each = F.transform(F.split(F.reverse(digits), ""), lambda d, i: F.when(i % 2 == 1, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)).otherwise(d.cast("int")))
@@ -79,10 +99,10 @@ def luhn_sum(digits: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """Another valid card number; a number that fails the check stays."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    body = permute_text(F.substr(value, F.lit(1), F.length(value) - 1), key, "card")
-    check = F.pmod(-luhn_sum(F.concat(F.regexp_replace(body, "[^0-9]", ""), F.lit("0"))), F.lit(10))
-    return F.when(luhn_sum(digits) % 10 == 0, F.concat(body, check.cast("string"))).otherwise(value)
+    digits = _digits(value)
+    body = permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    new = F.transform(F.array(body), lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
+    return F.when(luhn_sum(digits) % 10 == 0, _written_as(new[0], value)).otherwise(value)
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -93,14 +113,21 @@ def _ip(value: Column, key: str) -> Column:
     return F.when(F.array_max(part) <= 255, new[0]).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: str, form: str = "yyyy-MM-dd") -> Column:
     """Another day of the years 1800 to 2199, which have 189 x 773 days; a day that does not exist stays."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1800-01-01").cast("date"))
+    day = F.datediff(F.try_to_date(value, form), F.lit("1800-01-01").cast("date"))
     pair = permute_pair(F.floor(day / 773), day % 773, 189, 773, key, "date")
-    new = F.transform(F.array(pair), lambda p: F.date_add(F.lit("1800-01-01").cast("date"), (p["left"] * 773 + p["right"]).cast("int")).cast("string"))
+    new = F.transform(F.array(pair), lambda p: F.date_add(F.lit("1800-01-01").cast("date"), (p["left"] * 773 + p["right"]).cast("int")))
+    new = F.transform(new, lambda d: F.date_format(d, form))
     return F.when(day.between(0, 189 * 773 - 1), new[0]).otherwise(value)
 
 
+def _day_first(value: Column, sign: str, key: str) -> Column:
+    """The date that its ISO form becomes; only a date that no day-first reading allows has the month first."""
+    first, last = (f"dd{sign}MM{sign}yyyy", f"MM{sign}dd{sign}yyyy")
+    return F.when(F.try_to_date(value, first).isNotNull(), _date(value, key, first)).otherwise(_date(value, key, last))
+
+
 def _ssn(value: Column, key: str) -> Column:
     """Another social security number with a valid area (1-899 but 666), group and serial."""
     part = F.transform(F.split(value, "-"), lambda p: p.cast("int"))
@@ -115,9 +142,10 @@ def _ssn(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The same country code before other digits."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    return F.concat(code, permute_text(F.substr(value, F.length(code) + 1), key, "phone"))
+    """The same country code before other digits; a number without one is permuted like its digits after +1."""
+    digits = _digits(value)
+    code = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise("")
+    return _written_as(F.concat(code, permute_text(F.substr(digits, F.length(code) + 1), key, "phone")), value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -129,10 +157,12 @@ def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one matched value."""
     return (
         F.when(value.contains("@"), _email(value, key))
-        .when(value.rlike(r"^\d{1,3}\."), _ip(value, key))
+        .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _ip(value, key))
         .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, key))
+        .when(value.contains("/"), F.coalesce(_day_first(value, "/", key), value))
+        .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), F.coalesce(_day_first(value, ".", key), value))
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _ssn(value, key))
-        .when(value.startswith("+"), _phone(value, key))
+        .when(value.rlike(r"^[+(]"), _phone(value, key))
         .otherwise(_card(value, key))
     )
 
@@ -140,8 +170,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced and counted in ``n_replaced``.
 
-    Replaced are email names, IPv4 addresses, ISO dates, social security numbers,
-    international phone numbers and card numbers.  Numbers that fail their format's
+    Replaced are email names, IPv4 addresses, dates (ISO or dd/mm/yyyy, also with dots),
+    social security numbers, phone numbers (international or with an area code in
+    brackets) and card numbers.  Numbers that fail their format's
     check (Luhn sum, calendar, range) are not personal data and stay.  Null stays null
     and counts 0.  A column named ``n_replaced`` is replaced.
     """
