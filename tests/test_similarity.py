@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vectorlens.operators import pairs
@@ -72,6 +73,33 @@ def test_label_pair_counts_cover_all_pairs(spark):
     assert sum(cross.values()) + sum(intra.values()) == 21
 
 
+@pytest.fixture(scope="module")
+def many(spark):
+    """400 labelled vectors around 8 centres, and their distances."""
+    rng = np.random.default_rng(3)
+    x = (rng.normal(size=(8, 12))[rng.integers(0, 8, 400)] + 0.3 * rng.normal(size=(400, 12))).astype(np.float32)
+    rows = [(i, "ABC"[i * i % 3], v.tolist()) for i, v in enumerate(x)]
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1)[:, None]
+    return spark.createDataFrame(rows, "id long, label string, vec array<float>"), [r[1] for r in rows], np.round(1 - unit @ unit.T, 12)
+
+
+def _rows_sent_once(frame) -> bool:
+    """Whether the plan repeats no row for the tiles it takes part in."""
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return "Generate" not in plan and "Join" in plan
+
+
+def test_neighbours_of_many_blocks_send_rows_once(many):
+    frame, label, distance = many
+    found = pairs.nearest_neighbours(frame, 5, dim=12, with_labels=True, blocks=12)
+    assert _rows_sent_once(found)
+    others = distance + np.diag(np.full(400, np.inf))
+    want = {(i, n + 1): int(j) for i in range(400) for n, j in enumerate(np.lexsort((np.arange(400), others[i]))[:5])}
+    rows = found.collect()
+    assert {(r.id, r["rank"]): r.neighbour_id for r in rows} == want
+    assert all((r.label, r.neighbour_label) == (label[r.id], label[r.neighbour_id]) for r in rows)
+
+
 def test_duplicate_groups_match_brute_force_components(spark, data_dir):
     got = {r["ticket_id"]: (r["group_id"], r["group_size"]) for r in jobs.duplicate_groups(spark, data_dir).collect()}
     con = duck(data_dir)
