@@ -89,6 +89,17 @@ def _rows_sent_once(frame) -> bool:
     return "Generate" not in plan and "Join" in plan
 
 
+@pytest.mark.parametrize("by", [{"edges": (0.15, 0.25, 0.35)}, {"width": 0.05, "bins": 40}], ids=["bands", "histogram"])
+def test_statistics_of_many_blocks_send_rows_once(many, by):
+    frame, _, distance = many
+    stats = pairs.pair_stats(frame, **by, dim=12, blocks=12)
+    assert _rows_sent_once(stats)
+    d = distance[np.triu_indices(400, 1)]
+    bins = np.digitize(d, by["edges"]) if "edges" in by else np.clip(np.floor(d / 0.05), 0, 39).astype(int)
+    got = {r.bin: (r.pairs, r.sum_d) for r in stats.collect()}
+    assert got == {b: (int((bins == b).sum()), pytest.approx(d[bins == b].sum())) for b in set(bins.tolist())}
+
+
 def test_neighbours_of_many_blocks_send_rows_once(many):
     frame, label, distance = many
     found = pairs.nearest_neighbours(frame, 5, dim=12, with_labels=True, blocks=12)
