@@ -100,6 +100,17 @@ def test_statistics_of_many_blocks_send_rows_once(many, by):
     assert got == {b: (int((bins == b).sum()), pytest.approx(d[bins == b].sum())) for b in set(bins.tolist())}
 
 
+def test_label_statistics_of_many_blocks_send_rows_once(many):
+    frame, label, distance = many
+    stats = pairs.pair_stats(frame, edges=[0.15], by_label=True, dim=12, blocks=12)
+    assert _rows_sent_once(stats)
+    want = {}
+    for i, j in zip(*np.triu_indices(400, 1), strict=True):
+        key = label[i], label[j], int(distance[i, j] >= 0.15)
+        want[key] = want.get(key, 0) + 1
+    assert {(r.label_a, r.label_b, r.bin): r.pairs for r in stats.collect()} == want
+
+
 def test_neighbours_of_many_blocks_send_rows_once(many):
     frame, label, distance = many
     found = pairs.nearest_neighbours(frame, 5, dim=12, with_labels=True, blocks=12)
