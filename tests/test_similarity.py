@@ -122,6 +122,13 @@ def test_neighbours_of_many_blocks_send_rows_once(many):
     assert all((r.label, r.neighbour_label) == (label[r.id], label[r.neighbour_id]) for r in rows)
 
 
+def test_pairs_of_many_blocks_send_rows_once(many):
+    frame, _, distance = many
+    found = pairs.pairs_within(frame, 0.35, dim=12, blocks=12)
+    assert _rows_sent_once(found)
+    assert {(r.id1, r.id2) for r in found.collect()} == set(zip(*(x.tolist() for x in np.nonzero(np.triu(distance < 0.35, 1))), strict=True))
+
+
 def test_duplicate_groups_match_brute_force_components(spark, data_dir):
     got = {r["ticket_id"]: (r["group_id"], r["group_size"]) for r in jobs.duplicate_groups(spark, data_dir).collect()}
     con = duck(data_dir)
