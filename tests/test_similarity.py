@@ -129,6 +129,23 @@ def test_pairs_of_many_blocks_send_rows_once(many):
     assert {(r.id1, r.id2) for r in found.collect()} == set(zip(*(x.tolist() for x in np.nonzero(np.triu(distance < 0.35, 1))), strict=True))
 
 
+@pytest.mark.parametrize("block_rows", [500, 40, 10])
+def test_pairs_within_labels_for_any_block_size(many, block_rows):
+    from vectorlens.operators.approx import grouped_self_tiles
+
+    frame, label, distance = many
+
+    def count(left, right, diagonal):
+        n = left.num_rows
+        assert len({*left.column("label").to_pylist(), *right.column("label").to_pylist()}) == 1
+        return pa.table({"label": left.column("label")[:1], "pairs": [n * (n - 1) // 2 if diagonal else n * right.num_rows]})
+
+    extra = frame.sparkSession.createDataFrame([(1000, "alone", [1.0] * 12), (1001, None, [1.0] * 12), (1002, None, [1.0] * 12)], frame.schema)
+    found = grouped_self_tiles(frame.unionByName(extra), ["label"], count, "label string, pairs long", block_rows)
+    got = {r.label: r.n for r in found.groupBy("label").agg({"pairs": "sum"}).toDF("label", "n").collect()}
+    assert got == {x: label.count(x) * (label.count(x) - 1) // 2 for x in set(label)}
+
+
 def test_duplicate_groups_match_brute_force_components(spark, data_dir):
     got = {r["ticket_id"]: (r["group_id"], r["group_size"]) for r in jobs.duplicate_groups(spark, data_dir).collect()}
     con = duck(data_dir)
