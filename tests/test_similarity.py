@@ -296,3 +296,15 @@ def test_neighbour_labels_from_tiles_with_many_copies(spark):
         for rank, (_, j) in enumerate(cand, start=1):
             want[(i, rank)] = (j, lab[i], lab[j])
     assert got == want
+
+
+def test_search_compares_a_bounded_number_of_pairs_at_once(spark):
+    from vectorlens.operators import search
+
+    def count(left, right):
+        return pa.table({"pairs": [left.num_rows * right.num_rows]})
+
+    rows = spark.range(5000).selectExpr("id", "array(1F, CAST(id AS FLOAT)) AS vec").coalesce(1)
+    found = search.cross_apply(rows, rows, ["id", "vec"], ["id", "vec"], count, "pairs long", dim=2)
+    sizes = [r.pairs for r in found.collect()]
+    assert sum(sizes) == 5000**2 and max(sizes) <= 2048**2
