@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -24,3 +25,12 @@ def test_choose_blocks_bounds_block_size():
     for n in (1, 100, 5000, 10**6):
         b = tiles.choose_blocks(n, 8, block_rows=2048)
         assert -(-n // b) <= 2048
+
+
+def test_long_batches_are_worked_on_in_pieces():
+    batch = pa.RecordBatch.from_pydict({"id": range(5000), "vec": [[float(i), 1.0] for i in range(5000)]})
+    found = list(tiles.pieces(iter([batch.slice(0, 0), batch.slice(3)])))
+    assert max(t.num_rows for t in found) <= 1024
+    assert pa.concat_tables(found).column("id").to_pylist() == list(range(3, 5000))
+    rows = np.concatenate([tiles.unit_matrix(t, "vec", 2) for t in found])
+    assert np.allclose(rows[:, 0] / rows[:, 1], np.arange(3, 5000))

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vectorlens.operators import tiles
+
 
 def fit(df: DataFrame, k: int, dim: int = 384, least: int = 2) -> dict:
     """Fit k components on ``vec``; returns mean, components (k x d), eigenvalues and trace.
@@ -54,10 +56,7 @@ def project(df: DataFrame, model: dict, dim: int = 384, names=("pc1", "pc2")) ->
 
     def run(batches):
         mu, comps = bc.value
-        for batch in batches:
-            t = pa.Table.from_batches([batch])
-            if t.num_rows == 0:
-                continue
+        for t in tiles.pieces(batches):
             arr = t.column("vec").combine_chunks()
             x = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(arr), dim)
             p = (x - mu) @ comps.T

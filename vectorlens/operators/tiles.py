@@ -39,6 +39,13 @@ STRIP_ROWS = 64  # of a tile that are worked on at once, so that they stay in th
 MERGE_ROWS = 1_000_000  # results of a task's tiles that are kept before they are merged
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of bounded length, so that matrices made of them take little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield pa.Table.from_batches([batch.slice(at, rows)])
+
+
 def unit_matrix(table: pa.Table, column: str, dim: int) -> np.ndarray:
     """Stack a list<float> column into an (n, dim) float64 matrix of unit rows."""
     arr = table.column(column).combine_chunks()
