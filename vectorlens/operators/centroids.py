@@ -92,10 +92,7 @@ def centroid_distances(
     def run(batches):
         ks, m = bc.value
         pos = {k: i for i, k in enumerate(ks)}
-        for batch in batches:
-            t = pa.Table.from_batches([batch])
-            if t.num_rows == 0:
-                continue
+        for t in tiles.pieces(batches):
             idx = np.array([pos.get(v, -1) for v in t.column("label").to_pylist()], dtype=np.int64)
             keep = idx >= 0
             if not keep.all():
@@ -171,22 +168,14 @@ def nearest_reference(
 
     def run(batches):
         ks, m = bc.value
-        for batch in batches:
-            t = pa.Table.from_batches([batch])
-            if t.num_rows == 0:
-                continue
+        for t in tiles.pieces(batches):
             if not ks:
                 best_k = pa.nulls(t.num_rows, pa.string())
                 best_d = pa.nulls(t.num_rows, pa.float64())
             else:
-                x = tiles.unit_matrix(t, "vec", dim)
-                idx, best = np.empty(len(x), np.int64), np.empty(len(x))
-                for at in range(0, len(x), 1024):  # a bounded matrix however long the batch
-                    d = tiles.distances(x[at : at + 1024], m)
-                    idx[at : at + 1024] = np.argmin(d, axis=1)
-                    best[at : at + 1024] = d.min(axis=1)
-                best_k = pa.array([ks[i] for i in idx], pa.string())
-                best_d = pa.array(best, pa.float64())
+                d = tiles.distances(tiles.unit_matrix(t, "vec", dim), m)
+                best_k = pa.array([ks[i] for i in np.argmin(d, axis=1)], pa.string())
+                best_d = pa.array(d.min(axis=1), pa.float64())
             if not keep_vec:
                 t = t.drop_columns(["vec"])
             t = t.append_column(out_key, best_k).append_column(out_distance, best_d)
