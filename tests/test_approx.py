@@ -17,6 +17,19 @@ def test_approx_similar_pairs_recall_and_precision(spark, data_dir):
     assert len(got) >= 0.9 * len(exact)
 
 
+def test_similar_pairs_of_a_large_table_send_rows_once(spark, monkeypatch):
+    from vectorlens.operators import approx, pivots
+
+    monkeypatch.setattr(pivots, "SMALL", 100)
+    rng = np.random.default_rng(2)
+    x = (rng.normal(size=(9, 12))[rng.integers(0, 9, 600)] + 0.3 * rng.normal(size=(600, 12))).astype(np.float32)
+    found = approx.similar_pairs(spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(x)], "id long, vec array<float>"), dim=12)
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    unit = x / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    near = np.triu(1 - unit @ unit.T < 0.15, 1)
+    assert {(r.id1, r.id2) for r in found.collect()} == {(int(i), int(j)) for i, j in zip(*np.nonzero(near), strict=True)}
+
+
 def test_approx_neighbours_recall(spark, data_dir):
     got = {}
     for r in jobs.approx_nearest_neighbours(spark, data_dir).collect():
