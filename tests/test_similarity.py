@@ -111,6 +111,25 @@ def test_label_statistics_of_many_blocks_send_rows_once(many):
     assert {(r.label_a, r.label_b, r.bin): r.pairs for r in stats.collect()} == want
 
 
+def test_label_statistics_look_closely_at_near_pairs_only(many, monkeypatch):
+    frame, label, distance = many
+    rows = pa.table({"id": range(400), "label": label, "vec": [r.vec for r in frame.orderBy("id").collect()]})
+    rows = rows.set_column(2, "vec", rows["vec"].cast(pa.list_(pa.float32())))
+    monkeypatch.setattr(pairs.tiles, "self_tiles", lambda df, spec, reducer, *rest: frame.sparkSession.createDataFrame(reducer(rows[:200], rows[200:], False).to_pylist(), pairs.STATS_SCHEMA))
+    monkeypatch.setattr(pairs.tiles, "snapped", lambda products: pytest.fail("all pairs are looked at in double precision"))
+    got = {(r.label_a, r.label_b): (r.pairs, r.sum_d) for r in pairs.pair_stats(frame, edges=[0.01], by_label=True, dim=12, blocks=2).where("bin = 1").collect()}
+    far = {key: [distance[i, j] for i in range(200) for j in range(200, 400) if (label[i], label[j]) == key and distance[i, j] >= 0.01] for key in got}
+    assert got == {key: (len(d), pytest.approx(sum(d), rel=1e-5)) for key, d in far.items()}
+
+
+def test_statistics_by_label_add_up_to_those_of_all_rows(many):
+    frame, _, _ = many
+    unlabelled = frame.selectExpr("id", "if(id % 10 = 0, null, label) AS label", "vec")
+    by_label = pairs.pair_stats(unlabelled, edges=(0.15, 0.25, 0.35), by_label=True, dim=12).cache()
+    assert pairs.pair_summary(unlabelled, stats=by_label).collect() == pairs.pair_summary(unlabelled, dim=12).collect()
+    assert {tuple(r)[:4] for r in pairs.label_pair_stats(unlabelled, stats=by_label).collect()} == {tuple(r)[:4] for r in pairs.label_pair_stats(unlabelled, dim=12).collect()}
+
+
 def test_neighbours_of_many_blocks_send_rows_once(many):
     frame, label, distance = many
     found = pairs.nearest_neighbours(frame, 5, dim=12, with_labels=True, blocks=12)
