@@ -35,6 +35,19 @@ def test_reports_write_all_their_tables(spark, data_dir, scratch_dir):
             assert_matches_sql(spark.read.parquet(f"{out}/{name}"), sql, data_dir)
 
 
+def test_dashboard_takes_no_vectors_back_from_python(spark, data_dir, scratch_dir, monkeypatch):
+    returned, real = [], audit.centroids.nearest_reference
+
+    def nearest(*args, **options):
+        found = real(*args, **options)
+        returned.extend(found.columns)
+        return found
+
+    monkeypatch.setattr(audit.centroids, "nearest_reference", nearest)
+    assert_matches_sql(audit.dashboard_refresh(spark, data_dir, out_dir=scratch_dir), audit.DASHBOARD_REFRESH_SQL, data_dir)
+    assert "closest" in returned and "vec" not in returned
+
+
 def test_built_table_embeds_every_new_ticket_with_a_text(spark, odd_dir, scratch_dir):
     got = tickets.build_ticket_table(spark, odd_dir, out_dir=scratch_dir)
     new = got.where("intake_id is not null")

@@ -547,10 +547,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     v = common.vectors(t)
     centroids.label_centroids(v).write.mode("overwrite").parquet(f"{out}/label_centroids")
     cents = spark.read.parquet(f"{out}/label_centroids")
-    anomaly.anomaly_level_counts(centroids.centroid_distances(v, cents)).write.mode("overwrite").parquet(
+    anomaly.anomaly_level_counts(centroids.centroid_distances(v.select("id", "label", "vec"), cents)).write.mode("overwrite").parquet(
         f"{out}/anomaly_level_counts"
     )
-    classified = centroids.classify_rows(centroids.nearest_reference(v, cents))
+    classified = centroids.classify_rows(centroids.nearest_reference(v.drop("severity", "opened_at"), cents, keep_vec=False))
     (
         classified.where(F.col("classification_status") == "Misclassified")
         .orderBy(F.desc("closest_distance"), "id")
@@ -565,13 +565,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
         .write.mode("overwrite")
         .parquet(f"{out}/top_misclassified")
     )
-    assigned = centroids.nearest_reference(common.vectors(t, require_label=False), cents)
+    assigned = centroids.nearest_reference(common.vectors(t, require_label=False, payload=()), cents, keep_vec=False)
     _cluster_summary(assigned, cents).write.mode("overwrite").parquet(f"{out}/cluster_summary")
     _label_cluster_matrix(assigned, cents).write.mode("overwrite").parquet(f"{out}/label_cluster_matrix")
     t.groupBy("department").agg(F.count(F.lit(1)).cast("long").alias("cnt")).write.mode("overwrite").parquet(
         f"{out}/count_by_label"
     )
-    _overview(v, cents).write.mode("overwrite").parquet(f"{out}/corpus_overview")
+    _overview(v.select("id", "label", "vec"), cents).write.mode("overwrite").parquet(f"{out}/corpus_overview")
     return spark.read.parquet(f"{out}/corpus_overview")
 
 
