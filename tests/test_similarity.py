@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -327,3 +329,12 @@ def test_search_compares_a_bounded_number_of_pairs_at_once(spark):
     found = search.cross_apply(rows, rows, ["id", "vec"], ["id", "vec"], count, "pairs long", dim=2)
     sizes = [r.pairs for r in found.collect()]
     assert sum(sizes) == 5000**2 and max(sizes) <= 2048**2
+
+
+def test_neighbours_closer_than_single_precision_tells_are_ranked(spark):
+    angle = 0.5 + np.arange(64) * 1e-8
+    rows = [(100, [1.0, 0.0]), *((n, [math.cos(a), math.sin(a)]) for n, a in zip(range(63, -1, -1), angle))]
+    frame = spark.createDataFrame(rows, "id long, vec array<double>")
+    for blocks in (1, 3):
+        found = pairs.nearest_neighbours(frame, 3, dim=2, blocks=blocks).where("id = 100").orderBy("rank").collect()
+        assert [r.neighbour_id for r in found] == [63, 62, 61]
