@@ -331,6 +331,22 @@ def test_search_compares_a_bounded_number_of_pairs_at_once(spark):
     assert sum(sizes) == 5000**2 and max(sizes) <= 2048**2
 
 
+@pytest.mark.parametrize("bins", [{"width": 0.05, "bins": 40}, {"edges": (0.15, 0.25, 0.35)}])
+def test_pairs_next_to_the_edge_of_a_bin_are_counted_in_it(spark, bins):
+    edge = np.repeat([0.15, 0.25, 0.35], 20)
+    cosine = 1 - edge + np.tile([2e-7, -2e-7], 30)  # closer to the edge than single precision tells
+    rows = [(0, [1.0, 0.0]), *((n + 1, [c, s]) for n, (c, s) in enumerate(zip(cosine.tolist(), np.sqrt(1 - cosine**2).tolist())))]
+    frame = spark.createDataFrame(rows, "id long, vec array<double>")
+    x = np.array([v for _, v in rows])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    d = np.round(1 - x @ x.T, 12)[np.triu_indices(len(x), 1)]
+    want = np.digitize(d, bins["edges"]) if "edges" in bins else np.clip(d / 0.05, 0, 39).astype(int)
+    for blocks in (1, 3):
+        got = {r["bin"]: (r.pairs, r.sum_d) for r in pairs.pair_stats(frame, dim=2, blocks=blocks, **bins).collect()}
+        assert {b: n for b, (n, _) in got.items()} == dict(zip(*map(np.ndarray.tolist, np.unique(want, return_counts=True))))
+        assert all(total == pytest.approx(d[want == b].sum(), abs=1e-4) for b, (_, total) in got.items())
+
+
 def test_neighbours_closer_than_single_precision_tells_are_ranked(spark):
     angle = 0.5 + np.arange(64) * 1e-8
     rows = [(100, [1.0, 0.0]), *((n, [math.cos(a), math.sin(a)]) for n, a in zip(range(63, -1, -1), angle))]
