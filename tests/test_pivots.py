@@ -60,3 +60,23 @@ def test_groups_of_copies_stay_linear(grouped):
     assert links.count() < 40 * len(distance)
     groups = clustering.connected_components(links.selectExpr("id AS a", "root AS b"))
     assert groups.groupBy("lab").count().agg({"count": "max"}).first()[0] >= 501
+
+
+def test_nearest_neighbours_need_few_groups(grouped):
+    frame, distance = grouped
+    frame, distance = frame.where("id < 7 * 1000"), distance[:1000, :1000] + 9 * np.eye(1000)
+    x = np.array([r.vec for r in frame.orderBy("id").collect()])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    some = np.arange(0, 1000, 10)
+
+    def reducer(left, right, diagonal):
+        return pairs.tile_neighbours(left, right, diagonal, 1, 16)
+
+    known = (x[some], x[distance[some].argmin(axis=1)], 0.95)
+    found = pivots.near_tiles(frame.select("id", "vec"), TileSpec("id", "vec", 16), reducer, pairs.NEIGHBOUR_SCHEMA, 2.0, 25, known=known).collect()
+    best = np.full(1000, 9.0)
+    for r in found:
+        best[r.id // 7] = min(best[r.id // 7], r.distance)
+    assert np.mean(best <= distance.min(axis=1) + 1e-9) >= 0.9
+    centre = pivots.choose_pivots(frame, TileSpec("id", "vec", 16))
+    assert pivots.near_groups(centre, *known).mean() < 0.5
