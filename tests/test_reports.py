@@ -55,3 +55,18 @@ def test_built_table_embeds_every_new_ticket_with_a_text(spark, odd_dir, scratch
     assert new.where("(embedding is null) <> (description is null) or size(embedding) <> 384").count() == 0
     assert got.where("intake_id is null").count() == spark.read.parquet(f"{odd_dir}/tickets.parquet").count()
     assert spark.read.parquet(f"{scratch_dir}/vectorized_rows").first()[0] == got.where("embedding is not null").count()
+
+
+def test_own_and_closest_centroid_come_from_one_pass_over_the_vectors(spark, data_dir):
+    from vectorlens.operators import centroids
+    from vectorlens.plans import common, review
+
+    v = common.vectors(common.tickets(spark, data_dir), payload=())
+    scored = review._scored(v)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    cents = centroids.label_centroids(v)
+    want = {r.id: r.distance for r in centroids.centroid_distances(v, cents).collect()}
+    closest = {r.id: (r.closest, r.closest_distance) for r in centroids.nearest_reference(v, cents).collect()}
+    got = scored.collect()
+    assert len(got) == len(want) and all(abs(r.distance - want[r.id]) < 1e-11 for r in got)
+    assert all(r.closest == closest[r.id][0] and abs(r.closest_distance - closest[r.id][1]) < 1e-11 for r in got)

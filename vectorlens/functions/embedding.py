@@ -31,6 +31,8 @@ VOCAB_SIZE, FIRST_WORD_ID = 30522, 1000
 MAX_LENGTH = 128
 # Texts encoded at once; the token states of more would fill a worker's memory.
 ENCODE_ROWS = 64
+# Texts whose word hashes are added up at once.
+HASHED_ROWS = 1024
 
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -78,7 +80,8 @@ class HashingEmbedder:
 
         @F.pandas_udf(T.ArrayType(T.FloatType()))
         def scatter(hashes: pd.Series) -> pd.Series:
-            return _signed_bincount(hashes, dim)
+            parts = [_signed_bincount(hashes.iloc[at : at + HASHED_ROWS], dim) for at in range(0, len(hashes), HASHED_ROWS)]
+            return pd.concat(parts, ignore_index=True) if parts else hashes
 
         t = F.col(text) if isinstance(text, str) else text
         hashes = F.transform(words(t), lambda w: F.xxhash64(w, F.lit(self.seed)))

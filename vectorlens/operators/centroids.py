@@ -145,10 +145,13 @@ def nearest_reference(
     out_distance: str = "closest_distance",
     dim: int = 384,
     keep_vec: bool = True,
+    own_distance: str | None = None,
 ) -> DataFrame:
     """Add the reference row closest to each row's ``vec`` and its unrounded distance.
 
     Without ``keep_vec`` the vectors do not travel back from the Python workers.
+    ``own_distance`` names a column for the distance to the reference row of the row's own
+    ``label``, as :func:`centroid_distances` gives it, from the same pass over the vectors.
 
     Ties go to the smaller key.  A checked-size reference table is broadcast and
     searched with one matrix product per Arrow batch (no shuffle of ``df``); a
@@ -156,6 +159,9 @@ def nearest_reference(
     """
     refs = _collect_references(centroids, key, vec, dim)
     if refs is None:
+        if own_distance:
+            own = centroids.select(F.col(key).alias("label"), F.col(vec).alias("centroid"))
+            df = centroid_distances(df, own, dim, keep_vec=True).withColumnRenamed("distance", own_distance)
         found = _nearest_reference_tiled(df, centroids, key, vec, out_key, out_distance, dim)
         return found if keep_vec else found.drop("vec")
     spark = df.sparkSession
@@ -163,12 +169,15 @@ def nearest_reference(
     bc = spark.sparkContext.broadcast((keys, mat))
     schema = T.StructType(
         [f for f in df.schema.fields if keep_vec or f.name != "vec"]
+        + [T.StructField(name, T.DoubleType(), True) for name in (own_distance,) if name]
         + [T.StructField(out_key, T.StringType(), True), T.StructField(out_distance, T.DoubleType(), True)]
     )
 
     def run(batches):
         ks, m = bc.value
+        pos = {k: i for i, k in enumerate(ks)}
         for t in tiles.pieces(batches):
+            own = pa.nulls(t.num_rows, pa.float64())
             if not ks:
                 best_k = pa.nulls(t.num_rows, pa.string())
                 best_d = pa.nulls(t.num_rows, pa.float64())
@@ -176,8 +185,13 @@ def nearest_reference(
                 d = tiles.distances(tiles.unit_matrix(t, "vec", dim), m)
                 best_k = pa.array([ks[i] for i in np.argmin(d, axis=1)], pa.string())
                 best_d = pa.array(d.min(axis=1), pa.float64())
+                if own_distance:
+                    at = np.array([pos.get(v, -1) for v in t.column("label").to_pylist()], dtype=np.int64)
+                    own = pa.array(d[np.arange(len(d)), at], pa.float64(), mask=at < 0)
             if not keep_vec:
                 t = t.drop_columns(["vec"])
+            if own_distance:
+                t = t.append_column(own_distance, own)
             t = t.append_column(out_key, best_k).append_column(out_distance, best_d)
             yield from t.to_batches()
 

@@ -16,8 +16,7 @@ from vectorlens.sources.tables import checkpointed, job_dir
 def _scored(v: DataFrame) -> DataFrame:
     """``id, label`` with the distances to the own and to the closest centroid, computed once."""
     cents = checkpointed(centroids.label_centroids(v))
-    own = centroids.centroid_distances(v.select("id", "label", "vec"), cents, keep_vec=True)
-    return centroids.nearest_reference(own, cents, keep_vec=False)
+    return centroids.nearest_reference(v.select("id", "label", "vec"), cents, keep_vec=False, own_distance="distance")
 
 
 def anomaly_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
