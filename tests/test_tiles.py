@@ -34,3 +34,12 @@ def test_long_batches_are_worked_on_in_pieces():
     assert pa.concat_tables(found).column("id").to_pylist() == list(range(3, 5000))
     rows = np.concatenate([tiles.unit_matrix(t, "vec", 2) for t in found])
     assert np.allclose(rows[:, 0] / rows[:, 1], np.arange(3, 5000))
+
+
+def test_close_pairs_are_told_apart_next_to_the_limit():
+    angle = np.concatenate([[0.0], np.arccos(0.85 + np.array([2e-9, -2e-9, 1e-7, -1e-7]))])  # finer than single precision
+    rows = pa.table({"vec": pa.array(np.column_stack([np.cos(angle), np.sin(angle)]).tolist())})
+    i, j, d = tiles.close_pairs(rows.slice(0, 1), rows, False, "vec", 2, 0.15)
+    assert i.tolist() == [0, 0, 0] and j.tolist() == [0, 1, 3] and np.allclose(d, [0, 0.15, 0.15], atol=1e-6)
+    i, j, _ = tiles.close_pairs(rows, rows, True, "vec", 2, 0.15)
+    assert (i < j).all() and len(i) == 8

@@ -335,8 +335,7 @@ def pairs_within(df: DataFrame, max_distance: float, dim: int = 384, blocks: int
     """
 
     def reducer(left: pa.Table, right: pa.Table, diagonal: bool) -> pa.Table:
-        d, mask = _tile_pairs(left, right, diagonal, dim)
-        i, j = np.nonzero(mask & (d < max_distance))
+        i, j, d = tiles.close_pairs(left, right, diagonal, "vec", dim, max_distance)
         il = left.column("id").to_numpy()[i]
         ir = right.column("id").to_numpy()[j]
         ll = np.array(_labels(left), dtype=object)[i]
@@ -346,7 +345,7 @@ def pairs_within(df: DataFrame, max_distance: float, dim: int = 384, blocks: int
             {
                 "id1": pa.array(np.where(swap, ir, il), pa.int64()),
                 "id2": pa.array(np.where(swap, il, ir), pa.int64()),
-                "distance": pa.array(d[i, j], pa.float64()),
+                "distance": pa.array(d, pa.float64()),
                 "label1": pa.array(np.where(swap, rl, ll).tolist(), pa.string()),
                 "label2": pa.array(np.where(swap, ll, rl).tolist(), pa.string()),
             }

@@ -77,6 +77,18 @@ def pair_distances(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray) -
     return np.round(1.0 - np.concatenate(parts), SNAP_DECIMALS) if parts else np.zeros(0)
 
 
+def close_pairs(left: pa.Table, right: pa.Table, diagonal: bool, column: str, dim: int, most: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows ``i`` of ``left`` and ``j`` of ``right`` less than ``most`` apart, and their distances; i < j on a diagonal tile."""
+    x = unit_matrix(left, column, dim)
+    y = x if diagonal else unit_matrix(right, column, dim)
+    i, j = np.divmod(np.flatnonzero(single_products(x, y) > 1 - most - 2 * SINGLE), len(y))
+    if diagonal:
+        i, j = i[i < j], j[i < j]
+    d = pair_distances(x, y, i, j)
+    near = d < most
+    return i[near], j[near], d[near]
+
+
 def snapped(products: np.ndarray) -> np.ndarray:
     """Cosine distances in the place of inner ``products`` of unit rows."""
     for at in range(0, len(products), STRIP_ROWS):
